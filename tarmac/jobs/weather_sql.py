@@ -30,7 +30,7 @@ v AS (
 )
 
 _BAD_SNAPSHOT = "doc IS NULL OR " + " OR ".join(
-    f"t_{k} = 'NULL' OR (t_{k} IS NOT NULL AND n_{k} IS NULL)" for k in _KEYS
+    f"coalesce(t_{k} = 'NULL', false) OR (t_{k} IS NOT NULL AND n_{k} IS NULL)" for k in _KEYS
 )
 
 INGEST_WEATHER_SQL = (
@@ -64,8 +64,8 @@ FROM s
 WEATHER_DESCRIPTION_SQL = (
     "WITH " + _PARSED + """,
 c AS (
-  SELECT obs_id, doc IS NULL OR t_weather_code = 'NULL' AS unavailable,
-    CASE WHEN doc IS NULL OR t_weather_code = 'NULL' THEN NULL
+  SELECT obs_id, doc IS NULL OR coalesce(t_weather_code = 'NULL', false) AS unavailable,
+    CASE WHEN doc IS NULL OR coalesce(t_weather_code = 'NULL', false) THEN NULL
          WHEN t_weather_code IS NULL THEN 0
          ELSE TRY_CAST(trunc(n_weather_code) AS INTEGER) END AS weather_code
   FROM v
@@ -87,7 +87,7 @@ a AS (
   SELECT obs_id, airport, observed_at, NOT ({_BAD_ALERT}) AS success,
     coalesce(n_wind_speed_10m, {_d(0.0)}) * 0.539957 AS wkt,
     coalesce(n_precipitation, {_d(0.0)}) AS pr, coalesce(n_cloud_cover, {_d(0.0)}) AS cc,
-    coalesce(TRY_CAST(trunc(n_weather_code) AS INTEGER), 0) AS code
+    coalesce(TRY_CAST(trunc(n_weather_code) AS INTEGER), 0) AS wcode
   FROM v
 ),
 sc AS (
@@ -96,8 +96,8 @@ sc AS (
       + (CASE WHEN wkt > 20 THEN {_d(0.4)} WHEN wkt > 10 THEN {_d(0.2)} ELSE {_d(0.0)} END)
       + (CASE WHEN pr > 1 THEN {_d(0.3)} WHEN pr > 0 THEN {_d(0.1)} ELSE {_d(0.0)} END)
       + (CASE WHEN cc > 80 THEN {_d(0.1)} ELSE {_d(0.0)} END)
-      + (CASE WHEN code >= 80 OR code IN (61, 63, 65, 71, 73, 75) THEN {_d(0.3)} ELSE {_d(0.0)} END)) AS s
-  FROM a LEFT JOIN weather_codes w ON a.code = w.code
+      + (CASE WHEN wcode >= 80 OR wcode IN (61, 63, 65, 71, 73, 75) THEN {_d(0.3)} ELSE {_d(0.0)} END)) AS s
+  FROM a LEFT JOIN weather_codes w ON a.wcode = w.code
 )
 SELECT obs_id, airport, observed_at,
   CASE WHEN success THEN wkt END AS wind_speed_kt,

@@ -23,7 +23,7 @@ from tarmac.functions.calendar import (
     parse_date,
 )
 from tarmac.functions.columns import clip, flag, minmax_scale
-from tarmac.operators.joins import attach
+from tarmac.operators.joins import attach, bounded_all
 
 ROUTE = ("Origin", "Dest")
 
@@ -128,20 +128,30 @@ def dest_hour_traffic(flights: DataFrame) -> DataFrame:
     )
 
 
-def with_hourly_traffic(flights: DataFrame) -> DataFrame:
+def hour_extremes(hours: DataFrame) -> DataFrame:
+    """Per origin: smallest and largest hourly departure count, taken from the hourly table itself."""
+    return hours.groupBy("Origin").agg(
+        F.min("flights_origin_hour").alias("_foh_min"), F.max("flights_origin_hour").alias("_foh_max")
+    )
+
+
+def traffic_statistics(flights: DataFrame) -> dict[str, DataFrame]:
+    hours = origin_hour_traffic(flights)
+    return {"hours": hours, "dest_hours": dest_hour_traffic(flights), "hour_extremes": hour_extremes(hours)}
+
+
+def with_hourly_traffic(flights: DataFrame, stats: dict[str, DataFrame] | None = None) -> DataFrame:
     """Hourly departure and arrival counts, airspace-delay share, and the airport congestion score.
 
     The congestion score scales the departure count between the origin's
     smallest and largest hourly count. Those extremes are taken from the
-    hourly table itself, whose values are exactly the flights' values.
+    hourly table, whose values are exactly the flights' values.
     """
-    hours = origin_hour_traffic(flights)
-    extremes = hours.groupBy("Origin").agg(
-        F.min("flights_origin_hour").alias("_foh_min"), F.max("flights_origin_hour").alias("_foh_max")
-    )
-    out = attach(flights, hours, ["Origin", "flight_date", "DepHour"])
-    out = attach(out, dest_hour_traffic(flights), ["Origin", "Dest", "flight_date", "ArrHour"])
-    out = attach(out, extremes, ["Origin"])
+    checked = stats is not None
+    stats = stats if checked else bounded_all(traffic_statistics(flights))
+    out = attach(flights, stats["hours"], ["Origin", "flight_date", "DepHour"], checked=True)
+    out = attach(out, stats["dest_hours"], ["Origin", "Dest", "flight_date", "ArrHour"], checked=True)
+    out = attach(out, stats["hour_extremes"], ["Origin"], checked=True)
     return (
         out.withColumn("origin_hourly_density", F.col("flights_origin_hour"))
         .withColumn("nas_delay_flag", flag(F.col("NASDelay") > 0))
@@ -182,9 +192,9 @@ def route_statistics(flights: DataFrame, settings: Settings = DEFAULT) -> DataFr
     )
 
 
-def with_route_statistics(flights: DataFrame, routes: DataFrame) -> DataFrame:
+def with_route_statistics(flights: DataFrame, routes: DataFrame, checked: bool = False) -> DataFrame:
     """Attach the route's statistics to each flight (null for a flight without a full route)."""
-    return attach(flights, routes.drop("n_flights"), list(ROUTE))
+    return attach(flights, routes, list(ROUTE), checked=checked).drop("n_flights")
 
 
 # --------------------------------------------------------------------------- taxi
@@ -201,9 +211,11 @@ def origin_taxi_quantiles(flights: DataFrame, settings: Settings = DEFAULT) -> D
     )
 
 
-def with_taxi_features(flights: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def with_taxi_features(flights: DataFrame, settings: Settings = DEFAULT, quantiles: DataFrame | None = None) -> DataFrame:
     """additional_taxiout = TaxiOut - origin p10 (null gives 0); taxiout_excess = TaxiOut - p25 floored at 0."""
-    out = attach(flights, origin_taxi_quantiles(flights, settings), ["Origin"])
+    checked = quantiles is not None
+    stats = quantiles if checked else origin_taxi_quantiles(flights, settings)
+    out = attach(flights, stats, ["Origin"], checked=checked)
     return (
         out.withColumn("additional_taxiout", F.coalesce(F.col("TaxiOut") - F.col("taxiout_p10"), F.lit(0.0)))
         .withColumn("taxiout_excess", clip(F.col("TaxiOut") - F.col("taxiout_p25"), lo=0.0))
@@ -280,8 +292,10 @@ def carrier_delay_rates(flights: DataFrame, settings: Settings = DEFAULT) -> Dat
     )
 
 
-def with_carrier_rate(flights: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    return attach(flights, carrier_delay_rates(flights, settings), ["Origin", "UniqueCarrier"])
+def with_carrier_rate(flights: DataFrame, settings: Settings = DEFAULT, rates: DataFrame | None = None) -> DataFrame:
+    checked = rates is not None
+    stats = rates if checked else carrier_delay_rates(flights, settings)
+    return attach(flights, stats, ["Origin", "UniqueCarrier"], checked=checked)
 
 
 def origin_medians_and_ranges(flights: DataFrame, median_cols=(), range_cols=()) -> DataFrame:
@@ -307,6 +321,7 @@ def with_delay_risk_index(flights: DataFrame, settings: Settings = DEFAULT, stat
     if own_stats:
         stats = origin_medians_and_ranges(flights, RELIABILITY_COLUMNS, RELIABILITY_COLUMNS)
         flights = attach(flights, stats, ["Origin"])
+    # Otherwise the caller has already attached the per-origin statistics.
     for c in RELIABILITY_COLUMNS:
         flights = flights.withColumn(c, F.coalesce(F.col(c), F.col(f"_med_{c}")))
 
@@ -331,8 +346,10 @@ def month_weather_rates(flights: DataFrame) -> DataFrame:
     )
 
 
-def with_seasonality(flights: DataFrame) -> DataFrame:
-    out = attach(flights, month_weather_rates(flights), ["Origin", "Month"])
+def with_seasonality(flights: DataFrame, rates: DataFrame | None = None) -> DataFrame:
+    checked = rates is not None
+    stats = rates if checked else month_weather_rates(flights)
+    out = attach(flights, stats, ["Origin", "Month"], checked=checked)
     return out.withColumn("wx_seasonality", F.coalesce("wx_seasonality", F.lit(0.0)))
 
 

@@ -5,12 +5,13 @@ the flights it describes. Broadcasting it avoids shuffling the flights at
 all, but only a table whose size has been checked may be broadcast: the
 statistic is cached, counted, and broadcast when it stays under the bound;
 otherwise the join is left to the planner (a shuffle join, split on skew by
-adaptive execution).
+adaptive execution). Several statistics are counted together in one job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -28,14 +29,29 @@ def max_broadcast_rows(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_MAX_BROADCAST_ROWS
 
 
+def bounded_all(tables: Mapping[str, DataFrame], max_rows: int | None = None) -> dict[str, DataFrame]:
+    """Cache the statistics tables, count them in one job, and mark those within the bound for broadcast."""
+    if not tables:
+        return {}
+    first = next(iter(tables.values()))
+    limit = max_rows if max_rows is not None else max_broadcast_rows(first)
+    cached = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
+    counts = reduce(
+        lambda a, b: a.unionByName(b),
+        [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, df in cached.items()],
+    )
+    sizes = {row["name"]: row["n"] for row in counts.collect()}
+    return {name: (F.broadcast(df) if sizes[name] <= limit else df) for name, df in cached.items()}
+
+
 def bounded(stats: DataFrame, max_rows: int | None = None) -> DataFrame:
     """The statistics table, marked for broadcast if its row count is within the bound."""
-    limit = max_rows if max_rows is not None else max_broadcast_rows(stats)
-    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
-    n = stats.count()
-    return F.broadcast(stats) if n <= limit else stats
+    return bounded_all({"stats": stats}, max_rows)["stats"]
+
 
+def attach(rows: DataFrame, stats: DataFrame, on: Sequence[str], checked: bool = False) -> DataFrame:
+    """Left-join per-group statistics onto rows; null keys find no group.
 
-def attach(rows: DataFrame, stats: DataFrame, on: Sequence[str], max_rows: int | None = None) -> DataFrame:
-    """Left-join per-group statistics onto rows; null keys find no group."""
-    return rows.join(bounded(stats, max_rows), list(on), "left")
+    ``checked`` says the statistics have already been through :func:`bounded_all`.
+    """
+    return rows.join(stats if checked else bounded(stats), list(on), "left")

@@ -57,12 +57,13 @@ def congestion_thresholds(flights: DataFrame, settings: Settings = DEFAULT, appr
     )
 
 
-def with_congestion_label(flights: DataFrame, settings: Settings = DEFAULT, thresholds: DataFrame | None = None) -> DataFrame:
+def with_congestion_label(flights: DataFrame, settings: Settings = DEFAULT, thresholds: DataFrame | None = None,
+                          checked: bool = False) -> DataFrame:
     """PROBABLE if score > p85, cancelled, diverted or NASDelay > 30; RISK if score > p60; else NO."""
     t = settings.thresholds
     if thresholds is None:
         thresholds = congestion_thresholds(flights, settings)
-    out = attach(flights, thresholds.drop("n_scores"), ["Origin"])
+    out = attach(flights, thresholds, ["Origin"], checked=checked).drop("n_scores")
     score = F.col("congestion_score")
     probable = (
         (score > F.col("p85"))

@@ -3,12 +3,13 @@
 Physical plan:
 
 1. Current versions (one shuffle on ``flight_id``), NaN cleaned, calendar
-   fields; stored as a checkpoint because eight statistics read it.
+   fields; stored because seven statistics read it.
 2. Small statistics by route, origin, carrier, month and hour, each a
-   partial aggregate joined back by a size-checked broadcast.
+   partial aggregate over the stored table, sized in one job and joined
+   back by broadcast when small enough.
 3. The aircraft-rotation window, the one full shuffle of the flights, split
-   by (origin, tail, month) so no aircraft makes a task hot; stored as a
-   checkpoint because the per-origin statistics read it.
+   by (origin, tail, month) so no aircraft makes a task hot; stored because
+   the per-origin statistics read it.
 4. One per-origin pass for every median, minimum and maximum, then the
    scores; one per-origin pass for the congestion thresholds, then labels.
 """
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tarmac.config import DEFAULT, Settings
 from tarmac.operators import features as fx
-from tarmac.operators.joins import attach
-from tarmac.operators.labels import with_congestion_label, with_disruption_label
+from tarmac.operators.joins import attach, bounded, bounded_all
+from tarmac.operators.labels import congestion_thresholds, with_congestion_label, with_disruption_label
+from tarmac.session import scratch_path
 from tarmac.sources.flights import with_clean_values
 
 
@@ -30,35 +32,52 @@ def prepared_flights(current: DataFrame, settings: Settings = DEFAULT) -> DataFr
     return fx.with_calendar(with_clean_values(current), settings)
 
 
-def checkpointed(df: DataFrame, enabled: bool = True) -> DataFrame:
-    """Store an intermediate table in the shared checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True) if enabled else df
+def stored(df: DataFrame, name: str, enabled: bool = True) -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder and continue from the stored copy.
+
+    A Parquet copy cuts the lineage (a lost executor never forces a
+    recomputation from the raw feed) and later reads prune columns.
+    """
+    if not enabled:
+        return df
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def enriched_flights(current: DataFrame, settings: Settings = DEFAULT, materialize: bool = True) -> DataFrame:
     """Prepared flights with every feature and both labels, before the final projection."""
-    base = checkpointed(prepared_flights(current, settings), materialize)
-    routes = fx.route_statistics(base, settings)
-
+    base = stored(prepared_flights(current, settings), "prepared-flights", materialize)
+    stats = bounded_all(
+        {
+            "routes": fx.route_statistics(base, settings),
+            "taxi": fx.origin_taxi_quantiles(base, settings),
+            "carrier": fx.carrier_delay_rates(base, settings),
+            "season": fx.month_weather_rates(base),
+            **fx.traffic_statistics(base),
+        }
+    )
     f = fx.with_rotation(base, settings)
-    f = fx.with_taxi_features(f, settings)
-    f = fx.with_hourly_traffic(f)
-    f = fx.with_route_statistics(f, routes)
-    f = fx.with_carrier_rate(f, settings)
-    f = fx.with_seasonality(f)
+    f = fx.with_taxi_features(f, settings, quantiles=stats["taxi"])
+    f = fx.with_hourly_traffic(f, stats)
+    f = fx.with_route_statistics(f, stats["routes"], checked=True)
+    f = fx.with_carrier_rate(f, settings, rates=stats["carrier"])
+    f = fx.with_seasonality(f, rates=stats["season"])
     f = fx.with_taxiin_excess(f)
-    f = checkpointed(f, materialize)
+    f = stored(f, "flight-features", materialize)
 
-    stats = fx.origin_medians_and_ranges(
-        f, fx.RELIABILITY_COLUMNS, fx.RELIABILITY_COLUMNS + fx.CONGESTION_SCALED
+    origin = bounded(
+        fx.origin_medians_and_ranges(f, fx.RELIABILITY_COLUMNS, fx.RELIABILITY_COLUMNS + fx.CONGESTION_SCALED)
     )
-    f = attach(f, stats, ["Origin"])
-    f = fx.with_delay_risk_index(f, settings, stats=stats)
+    f = attach(f, origin, ["Origin"], checked=True)
+    f = fx.with_delay_risk_index(f, settings, stats=origin)
     f = fx.with_weather_history(f, settings)
-    f = fx.with_congestion_score(f, settings, stats=stats)
+    f = fx.with_congestion_score(f, settings, stats=origin)
     f = f.drop(*[c for c in f.columns if c.startswith(("_med_", "_min_", "_max_"))])
     f = with_disruption_label(f, settings)
-    return with_congestion_label(f, settings)
+    thresholds = bounded(congestion_thresholds(f, settings))
+    return with_congestion_label(f, settings, thresholds=thresholds, checked=True)
 
 
 def feature_table(enriched: DataFrame) -> DataFrame:
