@@ -310,3 +310,7 @@ CARRIER_ROUTE_DELAYS_SQL = (
     FROM cal WHERE Origin IS NOT NULL AND Dest IS NOT NULL AND UniqueCarrier IS NOT NULL
     GROUP BY Origin, Dest, UniqueCarrier"""
 )
+
+STREAM_UPSERT_FLIGHTS_SQL = (
+    "WITH " + PREPARED_CTES + " SELECT flight_id, ingested_at, Origin, Dest, ArrDelay, Cancelled, Diverted FROM cur"
+)

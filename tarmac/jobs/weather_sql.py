@@ -143,3 +143,7 @@ SELECT airport, time_bucket(INTERVAL 1 HOUR, observed_at) AS window_start, count
 FROM al WHERE observed_at IS NOT NULL GROUP BY airport, window_start
 """
 )
+
+STREAM_WEATHER_RISK_SQL = (
+    "SELECT obs_id, airport, observed_at, success, wx_risk_score_runtime FROM (" + INGEST_WEATHER_SQL + ")"
+)

@@ -147,13 +147,18 @@ def weather_descriptions(payloads: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def weather_alerts(payloads: DataFrame, codes: DataFrame) -> DataFrame:
-    """The dashboard's view of each observation: wind, description, alert score and level.
+    """The dashboard's view of each distinct observation."""
+    return alerts_from_rows(distinct_observations(payloads), codes)
+
+
+def alerts_from_rows(payloads: DataFrame, codes: DataFrame) -> DataFrame:
+    """The dashboard's view of each observation row: wind, description, alert score and level.
 
     A missing key reads as 0. A JSON null or a non-number in one of the four
     scored keys, or an unreadable body, fails the observation: score 0.3, no
     level, description 'Unavailable'.
     """
-    rows = distinct_observations(payloads).withColumn("_doc", _doc())
+    rows = payloads.withColumn("_doc", _doc())
     d = F.col("_doc")
     bad = d.isNull()
     for key in ALERT_KEYS:
