@@ -134,3 +134,53 @@ def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_delay_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     return reports.weather_delay_sample(_weather_scored(spark, data_dir), seed=seed)
+
+
+def operational_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airline ranking, risky routes, risky hours and weather share as one long table."""
+    from tarmac.plans.reports import insights_table, operational_insights as bundle
+
+    return insights_table(bundle(_weather_scored(spark, data_dir)))
+
+
+def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One monitoring run: drift of months 2-12 against month 1, log performance and insights.
+
+    Every table of the run is stored; the result is their long form.
+    """
+    from tarmac.jobs.monitoring import _log
+    from tarmac.operators import drift
+    from tarmac.plans.reports import monitoring_long, monitoring_tables
+
+    flights = _weather_scored(spark, data_dir)
+    flights = plan.stored(flights, "monitoring-flights")
+    out = plan.scratch_path(spark, "monitoring-report")
+    tables_ = monitoring_tables(drift.month_split(flights), _log(spark, data_dir), flights)
+    for name, df in tables_.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    stored = {name: spark.read.parquet(f"{out}/{name}") for name in tables_}
+    return monitoring_long(stored)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, airline: str | None = "Aurora Skyways",
+                      dest_airport: str | None = None, dep_slot: str | None = None, month: int | None = 7,
+                      day_of_week: int | None = None) -> DataFrame:
+    """Recompute and store every dashboard table for one slice; returns all their rows as (report, row JSON).
+
+    The feature table is built once over all flights (statistics are not
+    recomputed on the slice), then sliced by the dashboard filters.
+    """
+    from tarmac.jobs import weather as weather_jobs
+    from tarmac.plans.reports import as_rows, dashboard_tables
+
+    enriched = plan.enriched_flights(tables.current(spark, data_dir))
+    sliced = plan.stored(
+        reports.slice_flights(enriched, airline, dest_airport, dep_slot, month, day_of_week), "dashboard-slice"
+    )
+    snaps = weather_jobs.snapshots(spark, data_dir)
+    alerts = weather_jobs.weather_alerts(spark, data_dir)
+    out = plan.scratch_path(spark, "dashboard")
+    tables_ = dashboard_tables(sliced, snaps, alerts)
+    for name, df in tables_.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    return as_rows({name: spark.read.parquet(f"{out}/{name}") for name in tables_})
