@@ -41,7 +41,7 @@ def calendar_clock_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fx.with_hourly_traffic(tables.prepared(spark, data_dir))
+    f = fx.with_hourly_traffic(tables.stored_prepared(spark, data_dir))
     return f.select(
         "flight_id",
         "flights_origin_hour",
@@ -70,7 +70,7 @@ def aircraft_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = tables.prepared(spark, data_dir)
+    f = tables.stored_prepared(spark, data_dir)
     f = fx.with_route_statistics(f, fx.route_statistics(f))
     f = fx.with_carrier_rate(f)
     f = fx.with_delay_risk_index(f)
@@ -78,7 +78,7 @@ def delay_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = tables.prepared(spark, data_dir)
+    f = tables.stored_prepared(spark, data_dir)
     f = fx.with_route_statistics(f, fx.route_statistics(f))
     f = fx.with_seasonality(f)
     f = fx.with_weather_history(f)
@@ -88,7 +88,7 @@ def weather_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _congestion_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = tables.prepared(spark, data_dir)
+    f = tables.stored_prepared(spark, data_dir)
     f = fx.with_taxi_features(f)
     f = fx.with_hourly_traffic(f)
     f = fx.with_route_statistics(f, fx.route_statistics(f))
@@ -114,7 +114,7 @@ def approx_congestion_thresholds(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def congestion_proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fx.with_hourly_traffic(fx.with_taxi_features(tables.prepared(spark, data_dir)))
+    f = fx.with_hourly_traffic(fx.with_taxi_features(tables.stored_prepared(spark, data_dir)))
     return f.select("flight_id", labels.congestion_proxy().alias("congestion_label"))
 
 

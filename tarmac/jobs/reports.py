@@ -15,13 +15,14 @@ from tarmac.operators.labels import with_disruption_label
 from tarmac.plans import features as plan
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Prepared current flights with the disruption label."""
-    return with_disruption_label(tables.prepared(spark, data_dir))
+    source = tables.stored_prepared if stored else tables.prepared
+    return with_disruption_label(source(spark, data_dir))
 
 
 def _weather_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _labelled(spark, data_dir)
+    f = _labelled(spark, data_dir, stored=True)
     f = fx.with_route_statistics(f, fx.route_statistics(f))
     return fx.with_weather_history(fx.with_seasonality(f))
 
@@ -44,7 +45,7 @@ def delay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.label_distribution(plan.enriched_flights(tables.current(spark, data_dir), materialize=False))
+    return reports.label_distribution(plan.enriched_flights(tables.current(spark, data_dir)))
 
 
 def monthly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def weather_high_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.operations_summary(fx.with_hourly_traffic(tables.prepared(spark, data_dir)))
+    return reports.operations_summary(fx.with_hourly_traffic(tables.stored_prepared(spark, data_dir)))
 
 
 def airport_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = tables.prepared(spark, data_dir)
+    f = tables.stored_prepared(spark, data_dir)
     f = fx.with_taxi_features(f)
     f = fx.with_hourly_traffic(f)
     f = fx.with_route_statistics(f, fx.route_statistics(f))

@@ -22,3 +22,10 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current flights with NaN as null and calendar and clock fields."""
     return prepared_flights(current(spark, data_dir))
+
+
+def stored_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared current flights written once to the shared folder, for jobs that read them several times."""
+    from tarmac.plans.features import stored
+
+    return stored(prepared(spark, data_dir), "prepared-flights")

@@ -46,10 +46,9 @@ def stored(df: DataFrame, name: str, enabled: bool = True) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def enriched_flights(current: DataFrame, settings: Settings = DEFAULT, materialize: bool = True) -> DataFrame:
-    """Prepared flights with every feature and both labels, before the final projection."""
-    base = stored(prepared_flights(current, settings), "prepared-flights", materialize)
-    stats = bounded_all(
+def group_statistics(base: DataFrame, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
+    """Route, airport, carrier, month and hour statistics of prepared flights, sized in one job."""
+    return bounded_all(
         {
             "routes": fx.route_statistics(base, settings),
             "taxi": fx.origin_taxi_quantiles(base, settings),
@@ -58,28 +57,94 @@ def enriched_flights(current: DataFrame, settings: Settings = DEFAULT, materiali
             **fx.traffic_statistics(base),
         }
     )
-    f = fx.with_rotation(base, settings)
+
+
+def joined_features(base: DataFrame, stats: dict[str, DataFrame], settings: Settings = DEFAULT,
+                    rotation: DataFrame | None = None) -> DataFrame:
+    """Prepared flights with rotation and every group statistic attached.
+
+    ``rotation`` replaces the rotation window's input when the predecessors of
+    these flights live in another table (see :func:`enriched_against`).
+    """
+    f = fx.with_rotation(base, settings) if rotation is None else rotation
     f = fx.with_taxi_features(f, settings, quantiles=stats["taxi"])
     f = fx.with_hourly_traffic(f, stats)
     f = fx.with_route_statistics(f, stats["routes"], checked=True)
     f = fx.with_carrier_rate(f, settings, rates=stats["carrier"])
     f = fx.with_seasonality(f, rates=stats["season"])
-    f = fx.with_taxiin_excess(f)
-    f = stored(f, "flight-features", materialize)
+    return fx.with_taxiin_excess(f)
 
-    origin = bounded(
-        fx.origin_medians_and_ranges(f, fx.RELIABILITY_COLUMNS, fx.RELIABILITY_COLUMNS + fx.CONGESTION_SCALED)
-    )
-    f = attach(f, origin, ["Origin"], checked=True)
+
+def origin_statistics(joined: DataFrame) -> DataFrame:
+    """Per origin: medians of the reliability rates and ranges of every scaled column."""
+    return fx.origin_medians_and_ranges(joined, fx.RELIABILITY_COLUMNS, fx.RELIABILITY_COLUMNS + fx.CONGESTION_SCALED)
+
+
+def scored_features(joined: DataFrame, origin: DataFrame, settings: Settings = DEFAULT,
+                    thresholds: DataFrame | None = None) -> DataFrame:
+    """Reliability, weather and congestion scores and both labels, from size-checked per-origin tables."""
+    f = attach(joined, origin, ["Origin"], checked=True)
     f = fx.with_delay_risk_index(f, settings, stats=origin)
     f = fx.with_weather_history(f, settings)
     f = fx.with_congestion_score(f, settings, stats=origin)
     f = f.drop(*[c for c in f.columns if c.startswith(("_med_", "_min_", "_max_"))])
     f = with_disruption_label(f, settings)
-    thresholds = bounded(congestion_thresholds(f, settings))
+    if thresholds is None:
+        thresholds = bounded(congestion_thresholds(f, settings))
     return with_congestion_label(f, settings, thresholds=thresholds, checked=True)
 
 
+def enriched_flights(current: DataFrame, settings: Settings = DEFAULT, materialize: bool = True) -> DataFrame:
+    """Prepared flights with every feature and both labels, before the final projection."""
+    base = stored(prepared_flights(current, settings), "prepared-flights", materialize)
+    f = stored(joined_features(base, group_statistics(base, settings), settings), "flight-features", materialize)
+    return scored_features(f, bounded(origin_statistics(f)), settings)
+
+
+REFERENCE_TABLES = ("routes", "taxi", "carrier", "season", "hours", "dest_hours", "hour_extremes", "origin", "thresholds")
+
+
+def store_reference(current: DataFrame, path: str, settings: Settings = DEFAULT) -> None:
+    """Compute and store the statistics of a reference set of flights, and its prepared flights."""
+    base = stored(prepared_flights(current, settings), "reference-flights")
+    base.write.mode("overwrite").parquet(f"{path}/flights")
+    stats = group_statistics(base, settings)
+    f = stored(joined_features(base, stats, settings), "reference-features")
+    origin = bounded(origin_statistics(f))
+    scored = scored_features(f, origin, settings)
+    tables = {**stats, "origin": origin, "thresholds": congestion_thresholds(scored, settings)}
+    for name in REFERENCE_TABLES:
+        tables[name].write.mode("overwrite").parquet(f"{path}/{name}")
+
+
+def load_reference(spark, path: str) -> dict[str, DataFrame]:
+    tables = {name: spark.read.parquet(f"{path}/{name}") for name in REFERENCE_TABLES}
+    out = bounded_all(tables)
+    out["flights"] = spark.read.parquet(f"{path}/flights")
+    return out
+
+
+def enriched_against(current: DataFrame, reference: dict[str, DataFrame], settings: Settings = DEFAULT) -> DataFrame:
+    """Features of new flights computed with a stored reference's statistics.
+
+    A new flight's aircraft predecessor may be a reference flight, so the
+    rotation window runs over the new flights plus the reference flights of
+    the same (origin, tail), without reference copies of the new flights.
+    """
+    base = prepared_flights(current, settings)
+    keys = bounded(base.select("Origin", "TailNum").where(F.col("TailNum").isNotNull()).distinct())
+    ids = bounded(base.select("flight_id").distinct())
+    context = (
+        reference["flights"].join(keys, ["Origin", "TailNum"], "left_semi").join(ids, "flight_id", "left_anti")
+        .select(*base.columns)
+        .withColumn("_new", F.lit(False))
+    )
+    both = base.withColumn("_new", F.lit(True)).unionByName(context)
+    rotated = fx.with_rotation(both, settings).where(F.col("_new")).drop("_new")
+    joined = joined_features(base, reference, settings, rotation=rotated)
+    return scored_features(joined, reference["origin"], settings, thresholds=reference["thresholds"])
+
+
 def feature_table(enriched: DataFrame) -> DataFrame:
     """The 40 stored columns plus ``flight_id``, with their declared types."""
     cols = []
