@@ -16,6 +16,7 @@ from tarmac.config import (
     Settings,
 )
 from tarmac.operators.joins import attach
+from tarmac.operators.quantiles import exact_quantiles
 
 
 def _zero_if_null(c: str) -> Column:
@@ -38,23 +39,22 @@ def congestion_thresholds(flights: DataFrame, settings: Settings = DEFAULT, appr
                           accuracy: int = 10000) -> DataFrame:
     """Per origin: number of scored flights and the 60th and 85th percentiles of congestion_score.
 
-    The exact form interpolates between ranks. The approximate form returns
-    a stored score whose rank lies within about 1/accuracy of the target and
-    keeps a bounded sketch per airport however many flights it has.
+    The exact form interpolates between ranks and is found in two bounded
+    passes (see :mod:`tarmac.operators.quantiles`). The approximate form
+    returns a stored score whose rank lies within about 1/accuracy of the
+    target from a fixed-size sketch per airport, in one pass.
     """
     t = settings.thresholds
-    qs = F.array(F.lit(t.congestion_risk_quantile), F.lit(t.congestion_probable_quantile))
-    q = (
-        F.percentile_approx("congestion_score", qs, accuracy)
-        if approximate
-        else F.percentile("congestion_score", qs)
-    )
-    return (
-        flights.where(F.col("Origin").isNotNull() & F.col("congestion_score").isNotNull())
-        .groupBy("Origin")
-        .agg(F.count("congestion_score").alias("n_scores"), q.alias("_q"))
-        .select("Origin", "n_scores", F.col("_q")[0].alias("p60"), F.col("_q")[1].alias("p85"))
-    )
+    levels = (t.congestion_risk_quantile, t.congestion_probable_quantile)
+    scored = flights.where(F.col("Origin").isNotNull() & F.col("congestion_score").isNotNull())
+    if approximate:
+        qs = F.array(*[F.lit(q) for q in levels])
+        grouped = scored.groupBy("Origin").agg(
+            F.count("congestion_score").alias("n"), F.percentile_approx("congestion_score", qs, accuracy).alias("q")
+        )
+    else:
+        grouped = exact_quantiles(scored, ["Origin"], "congestion_score", levels)
+    return grouped.select("Origin", F.col("n").alias("n_scores"), F.col("q")[0].alias("p60"), F.col("q")[1].alias("p85"))
 
 
 def with_congestion_label(flights: DataFrame, settings: Settings = DEFAULT, thresholds: DataFrame | None = None,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.config import DEFAULT, HIGH, Settings
 from tarmac.functions.calendar import weekday_name
 from tarmac.functions.columns import clean_double, flag, pct, round_half_even
+from tarmac.operators.quantiles import exact_quantiles
 
 # --------------------------------------------------------------------------- profile
 
@@ -225,23 +226,23 @@ def describe_numeric(flights: DataFrame, columns: Sequence[str] = CONGESTION_COL
                      accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each column, one row per column.
 
-    One global aggregate over all columns, reshaped into rows afterwards, so
-    the flights are read once and never expanded. Exact quartiles interpolate
-    between ranks; approximate ones come from a bounded-size sketch.
+    Moments and extremes come from one global aggregate over all columns.
+    Exact quartiles interpolate between ranks and are found in bounded memory
+    (:mod:`tarmac.operators.quantiles`); approximate ones come from a
+    fixed-size sketch per column.
     """
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        q = F.percentile_approx(x, qs, accuracy) if approximate else F.percentile(x, qs)
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
-            q.alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
+        if approximate:
+            aggs.append(F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy).alias(f"q{i}"))
     wide = flights.agg(*aggs)
     rows = F.array(
         *[
@@ -251,15 +252,30 @@ def describe_numeric(flights: DataFrame, columns: Sequence[str] = CONGESTION_COL
                 F.col(f"mean{i}").alias("mean"),
                 F.col(f"std{i}").alias("std"),
                 F.col(f"min{i}").alias("min"),
-                F.col(f"q{i}")[0].cast("double").alias("p25"),
-                F.col(f"q{i}")[1].cast("double").alias("p50"),
-                F.col(f"q{i}")[2].cast("double").alias("p75"),
+                (F.col(f"q{i}").cast("array<double>") if approximate else F.lit(None).cast("array<double>")).alias("_q"),
                 F.col(f"max{i}").alias("max"),
             )
             for i, c in enumerate(columns)
         ]
     )
-    return wide.select(F.inline(rows))
+    moments = wide.select(F.inline(rows))
+    if not approximate:
+        pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in columns])
+        long = flights.select(F.inline(pairs))
+        quartiles = exact_quantiles(long, ["feature"], "x", (0.25, 0.5, 0.75)).select("feature", F.col("q").alias("_eq"))
+        # One row per column name of a fixed list.
+        moments = moments.join(F.broadcast(quartiles), "feature", "left").withColumn("_q", F.col("_eq")).drop("_eq")
+    return moments.select(
+        "feature",
+        "count",
+        "mean",
+        "std",
+        "min",
+        F.col("_q")[0].alias("p25"),
+        F.col("_q")[1].alias("p50"),
+        F.col("_q")[2].alias("p75"),
+        "max",
+    )
 
 
 HISTOGRAM_COLUMNS = ("wx_risk_score", "airport_congestion_score")
