@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.jobs import tables
 from tarmac.jobs import weather as weather_jobs
 from tarmac.operators import actions
+from tarmac.operators.joins import attach
 from tarmac.operators.weather import latest_weather_by_airport
 from tarmac.plans import features as plan
 from tarmac.session import configure, table_path
@@ -49,6 +50,6 @@ def prediction_context(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("score").alias("wx_now_score"),
         F.col("level").alias("wx_now_level"),
     )
-    # One row per airport with a successful observation.
-    scored = scored_flights(spark, data_dir).join(F.broadcast(now), "Origin", "left")
+    # One row per airport with a successful observation, broadcast after a size check.
+    scored = attach(scored_flights(spark, data_dir), now, ["Origin"])
     return actions.prediction_context(scored)

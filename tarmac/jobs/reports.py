@@ -185,3 +185,23 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, airline: str | None =
     for name, df in tables_.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     return as_rows({name: spark.read.parquet(f"{out}/{name}") for name in tables_})
+
+
+def late_inbound_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay inherited through aircraft rotations, per origin."""
+    return reports.late_inbound_impact(fx.with_rotation(_labelled(spark, data_dir)))
+
+
+def congestion_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each airport saturates: congestion score and labels per departure hour."""
+    return reports.congestion_by_hour(plan.enriched_flights(tables.current(spark, data_dir)))
+
+
+def weather_at_departure_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes by the weather level observed at the origin before departure."""
+    from tarmac.jobs import weather as weather_jobs
+    from tarmac.operators.weather import departure_instant, flight_weather_asof
+
+    flights = departure_instant(_labelled(spark, data_dir, stored=True))
+    asof = flight_weather_asof(flights, weather_jobs.snapshots(spark, data_dir)).select("flight_id", "wx_risk_score_runtime")
+    return reports.weather_at_departure_outcomes(flights.join(asof, "flight_id", "left"))

@@ -169,3 +169,38 @@ GROUP BY Dest ORDER BY n DESC, value LIMIT 10
 FEATURE_PREVIEW_SQL = _LABELLED + """
 SELECT flight_id, Origin, Dest, ArrDelay, disruption_risk FROM lab ORDER BY flight_id LIMIT 100
 """
+
+LATE_INBOUND_IMPACT_SQL = "WITH " + ENRICHED_CTES + """
+SELECT Origin, CAST(late_inbound_flag AS INTEGER) AS late_inbound_flag, count(*) AS n_flights,
+  avg(ArrDelay) AS avg_arr_delay,
+  avg(CASE WHEN ArrDelay > 15 THEN 1.0 ELSE 0.0 END) * 100.0 AS pct_delayed_15,
+  avg(CASE WHEN disruption_risk = 'HIGH_DISRUPTION' THEN 1.0 ELSE 0.0 END) * 100.0 AS pct_high
+FROM enriched WHERE Origin IS NOT NULL GROUP BY Origin, late_inbound_flag
+"""
+
+CONGESTION_BY_HOUR_SQL = "WITH " + ENRICHED_CTES + """
+SELECT Origin, DepHour, count(*) AS n_flights, avg(congestion_score) AS avg_congestion_score,
+  avg(CASE WHEN congestion_risk = 'CONGESTION_PROBABLE' THEN 1.0 ELSE 0.0 END) * 100.0 AS pct_probable,
+  avg(CASE WHEN congestion_risk = 'RISK_CONGESTION' THEN 1.0 ELSE 0.0 END) * 100.0 AS pct_risk
+FROM enriched WHERE Origin IS NOT NULL AND DepHour IS NOT NULL GROUP BY Origin, DepHour
+"""
+
+
+def _weather_at_departure() -> str:
+    from tarmac.jobs.weather_sql import FLIGHT_WEATHER_ASOF_SQL
+
+    return _LABELLED + ", a AS (" + FLIGHT_WEATHER_ASOF_SQL + """),
+w AS (
+  SELECT lab.*, CASE WHEN a.wx_risk_score_runtime IS NULL THEN 'No observation'
+    WHEN a.wx_risk_score_runtime > 0.6 THEN 'High' WHEN a.wx_risk_score_runtime > 0.3 THEN 'Moderate'
+    ELSE 'Low' END AS weather_level
+  FROM lab LEFT JOIN a ON lab.flight_id = a.flight_id
+)
+SELECT Origin, weather_level, count(*) AS n_flights,
+  avg(CASE WHEN ArrDelay > 15 THEN 1.0 ELSE 0.0 END) * 100.0 AS pct_delayed_15,
+  avg(CASE WHEN disruption_risk = 'HIGH_DISRUPTION' THEN 1.0 ELSE 0.0 END) * 100.0 AS pct_high
+FROM w WHERE Origin IS NOT NULL GROUP BY Origin, weather_level
+"""
+
+
+WEATHER_AT_DEPARTURE_OUTCOMES_SQL = _weather_at_departure()

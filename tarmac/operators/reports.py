@@ -197,17 +197,21 @@ def airport_daily_summary(flights: DataFrame, settings: Settings = DEFAULT) -> D
 
 
 def tail_rotation_summary(flights: DataFrame) -> DataFrame:
-    """Per aircraft over all its origins: flights, short turnarounds, late inbounds, median turnaround."""
-    return (
-        flights.where(F.col("TailNum").isNotNull())
-        .groupBy("TailNum")
-        .agg(
-            F.count(F.lit(1)).alias("n_flights"),
-            F.sum(F.col("short_turnaround_flag").cast("long")).alias("n_short"),
-            F.sum(F.col("late_inbound_flag").cast("long")).alias("n_late_inbound"),
-            F.median("turnaround_prev").alias("median_turnaround"),
-        )
+    """Per aircraft over all its origins: flights, short turnarounds, late inbounds, median turnaround.
+
+    Counts combine map-side; the median goes through :func:`exact_quantiles`, so
+    an aircraft with very many distinct turnarounds never sits in one task's memory.
+    """
+    tails = flights.where(F.col("TailNum").isNotNull())
+    counts = tails.groupBy("TailNum").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.sum(F.col("short_turnaround_flag").cast("long")).alias("n_short"),
+        F.sum(F.col("late_inbound_flag").cast("long")).alias("n_late_inbound"),
+    )
+    medians = exact_quantiles(tails, ["TailNum"], "turnaround_prev", (0.5,)).select(
+        "TailNum", F.col("q")[0].alias("median_turnaround")
     )
+    return counts.join(medians, "TailNum", "left")
 
 
 # --------------------------------------------------------------------------- distributions
@@ -414,3 +418,65 @@ def weather_delay_sample(flights: DataFrame, seed: int = 42, n: int = 500) -> Da
         .limit(n)
         .select("flight_id", "wx_risk_score", "ArrDelay", "disruption_risk")
     )
+
+
+# --------------------------------------------------------------------------- delay propagation and exposure
+
+
+def late_inbound_impact(flights: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per origin, departures with and without a late inbound aircraft: flights, mean delay, percent late, percent HIGH.
+
+    Needs late_inbound_flag and disruption_risk; shows how much delay an airport inherits through rotations.
+    """
+    t = settings.thresholds
+    delay = clean_double("ArrDelay")
+    return (
+        flights.where(F.col("Origin").isNotNull())
+        .groupBy("Origin", "late_inbound_flag")
+        .agg(
+            F.count(F.lit(1)).alias("n_flights"),
+            F.avg(delay).alias("avg_arr_delay"),
+            pct(delay > t.delayed_minutes).alias("pct_delayed_15"),
+            pct(F.col("disruption_risk") == HIGH).alias("pct_high"),
+        )
+    )
+
+
+def congestion_by_hour(flights: DataFrame) -> DataFrame:
+    """Per origin and departure hour: flights, mean congestion score and percent PROBABLE and RISK congestion."""
+    from tarmac.config import CONGESTION_PROBABLE, RISK_CONGESTION
+
+    return (
+        flights.where(F.col("Origin").isNotNull() & F.col("DepHour").isNotNull())
+        .groupBy("Origin", "DepHour")
+        .agg(
+            F.count(F.lit(1)).alias("n_flights"),
+            F.avg("congestion_score").alias("avg_congestion_score"),
+            pct(F.col("congestion_risk") == CONGESTION_PROBABLE).alias("pct_probable"),
+            pct(F.col("congestion_risk") == RISK_CONGESTION).alias("pct_risk"),
+        )
+    )
+
+
+def weather_at_departure_outcomes(flights: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per origin and weather level at departure: flights, percent late and percent HIGH disruption.
+
+    Needs wx_risk_score_runtime of the last observation before departure (the
+    as-of join) and disruption_risk. The level follows the alert cut-offs:
+    High above 0.6, Moderate above 0.3, Low otherwise, 'No observation' when none.
+    """
+    t = settings.thresholds
+    s = F.col("wx_risk_score_runtime")
+    level = (
+        F.when(s.isNull(), "No observation").when(s > 0.6, "High").when(s > 0.3, "Moderate").otherwise("Low")
+    )
+    delay = clean_double("ArrDelay")
+    return (
+        flights.where(F.col("Origin").isNotNull())
+        .groupBy("Origin", level.alias("weather_level"))
+        .agg(
+            F.count(F.lit(1)).alias("n_flights"),
+            pct(delay > t.delayed_minutes).alias("pct_delayed_15"),
+            pct(F.col("disruption_risk") == HIGH).alias("pct_high"),
+        )
+    )
