@@ -40,9 +40,15 @@ def calendar_clock_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _base_and_stats(spark: SparkSession, data_dir: str, *names: str):
+    """Stored prepared flights and the named group statistics computed from them."""
+    base = tables.stored_prepared(spark, data_dir)
+    return base, plan.group_statistics(base, names=names)
+
+
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fx.with_hourly_traffic(tables.stored_prepared(spark, data_dir))
-    return f.select(
+    base, stats = _base_and_stats(spark, data_dir, "traffic")
+    return fx.with_hourly_traffic(base, stats).select(
         "flight_id",
         "flights_origin_hour",
         "origin_hourly_density",
@@ -70,34 +76,33 @@ def aircraft_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = tables.stored_prepared(spark, data_dir)
-    f = fx.with_route_statistics(f, fx.route_statistics(f))
-    f = fx.with_carrier_rate(f)
+    base, stats = _base_and_stats(spark, data_dir, "routes", "carrier")
+    f = fx.with_route_statistics(base, stats["routes"], checked=True)
+    f = fx.with_carrier_rate(f, rates=stats["carrier"])
     f = fx.with_delay_risk_index(f)
     return f.select("flight_id", "carrier_delay_rate", "route_mean_delay", "route_cancel_rate", "DelayRiskIndex")
 
 
 def weather_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = tables.stored_prepared(spark, data_dir)
-    f = fx.with_route_statistics(f, fx.route_statistics(f))
-    f = fx.with_seasonality(f)
-    f = fx.with_weather_history(f)
+    base, stats = _base_and_stats(spark, data_dir, "routes", "season")
+    f = fx.with_route_statistics(base, stats["routes"], checked=True)
+    f = fx.with_weather_history(fx.with_seasonality(f, rates=stats["season"]))
     return f.select(
         "flight_id", "wx_delay_share", "wx_has_history", "wx_route_delay_rate", "wx_seasonality", "wx_risk_score"
     )
 
 
-def _congestion_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = tables.stored_prepared(spark, data_dir)
-    f = fx.with_taxi_features(f)
-    f = fx.with_hourly_traffic(f)
-    f = fx.with_route_statistics(f, fx.route_statistics(f))
-    f = fx.with_taxiin_excess(f)
-    return fx.with_congestion_score(f)
+def congestion_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared flights with the congestion score and everything it is built from."""
+    base, stats = _base_and_stats(spark, data_dir, "taxi", "traffic", "routes")
+    f = fx.with_taxi_features(base, quantiles=stats["taxi"])
+    f = fx.with_hourly_traffic(f, stats)
+    f = fx.with_route_statistics(f, stats["routes"], checked=True)
+    return fx.with_congestion_score(fx.with_taxiin_excess(f))
 
 
 def congestion_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _congestion_inputs(spark, data_dir).select("flight_id", "taxiin_excess", "congestion_score")
+    return congestion_inputs(spark, data_dir).select("flight_id", "taxiin_excess", "congestion_score")
 
 
 def disruption_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,16 +110,17 @@ def disruption_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def congestion_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.with_congestion_label(_congestion_inputs(spark, data_dir)).select("flight_id", "congestion_risk")
+    return labels.with_congestion_label(congestion_inputs(spark, data_dir)).select("flight_id", "congestion_risk")
 
 
 def approx_congestion_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-origin congestion thresholds from a bounded-memory quantile sketch."""
-    return labels.congestion_thresholds(_congestion_inputs(spark, data_dir), approximate=True)
+    return labels.congestion_thresholds(congestion_inputs(spark, data_dir), approximate=True)
 
 
 def congestion_proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fx.with_hourly_traffic(fx.with_taxi_features(tables.stored_prepared(spark, data_dir)))
+    base, stats = _base_and_stats(spark, data_dir, "taxi", "traffic")
+    f = fx.with_hourly_traffic(fx.with_taxi_features(base, quantiles=stats["taxi"]), stats)
     return f.select("flight_id", labels.congestion_proxy().alias("congestion_label"))
 
 

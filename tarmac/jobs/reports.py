@@ -21,10 +21,14 @@ def _labelled(spark: SparkSession, data_dir: str, stored: bool = False) -> DataF
     return with_disruption_label(source(spark, data_dir))
 
 
-def _weather_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _labelled(spark, data_dir, stored=True)
-    f = fx.with_route_statistics(f, fx.route_statistics(f))
-    return fx.with_weather_history(fx.with_seasonality(f))
+def _weather_scored(spark: SparkSession, data_dir: str, traffic: bool = False) -> DataFrame:
+    """Labelled flights with the weather history score (and the hourly traffic, when asked)."""
+    base = tables.stored_prepared(spark, data_dir)
+    names = ("routes", "season", "traffic") if traffic else ("routes", "season")
+    stats = plan.group_statistics(base, names=names)
+    f = fx.with_route_statistics(with_disruption_label(base), stats["routes"], checked=True)
+    f = fx.with_weather_history(fx.with_seasonality(f, rates=stats["season"]))
+    return fx.with_hourly_traffic(f, stats) if traffic else f
 
 
 def delays_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +73,7 @@ def weather_high_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.operations_summary(fx.with_hourly_traffic(tables.stored_prepared(spark, data_dir)))
+    return reports.operations_summary(fx.with_hourly_traffic(tables.prepared(spark, data_dir)))
 
 
 def airport_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +89,13 @@ def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = tables.stored_prepared(spark, data_dir)
-    f = fx.with_taxi_features(f)
-    f = fx.with_hourly_traffic(f)
-    f = fx.with_route_statistics(f, fx.route_statistics(f))
-    return fx.with_congestion_score(fx.with_taxiin_excess(f))
+    from tarmac.jobs.features import congestion_inputs
+
+    return congestion_inputs(spark, data_dir)
 
 
 def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fx.with_hourly_traffic(_weather_scored(spark, data_dir))
-    return reports.feature_histogram(f)
+    return reports.feature_histogram(_weather_scored(spark, data_dir, traffic=True))
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,23 @@ def _all_not_null(*cols: str) -> Column:
     return cond
 
 
+# --------------------------------------------------------------------------- scope
+
+
+def filter_origin(flights: DataFrame, origins=None) -> DataFrame:
+    """Departures from the given airports; ``None`` keeps every airport.
+
+    Every statistic is already computed per origin, so filtering before or
+    after the feature plan gives the same rows for the kept airports; filtering
+    first only saves work, and the predicate reaches the Parquet scan.
+    """
+    if origins is None:
+        return flights
+    if isinstance(origins, str):
+        origins = [origins]
+    return flights.where(F.col("Origin").isin(list(origins)))
+
+
 # --------------------------------------------------------------------------- calendar
 
 

@@ -46,17 +46,24 @@ def stored(df: DataFrame, name: str, enabled: bool = True) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def group_statistics(base: DataFrame, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
-    """Route, airport, carrier, month and hour statistics of prepared flights, sized in one job."""
-    return bounded_all(
-        {
-            "routes": fx.route_statistics(base, settings),
-            "taxi": fx.origin_taxi_quantiles(base, settings),
-            "carrier": fx.carrier_delay_rates(base, settings),
-            "season": fx.month_weather_rates(base),
-            **fx.traffic_statistics(base),
-        }
-    )
+def group_statistics(base: DataFrame, settings: Settings = DEFAULT, names=None) -> dict[str, DataFrame]:
+    """Route, airport, carrier, month and hour statistics of prepared flights, sized in one job.
+
+    ``names`` limits the result to some of: routes, taxi, carrier, season, traffic.
+    """
+    wanted = set(names or ("routes", "taxi", "carrier", "season", "traffic"))
+    tables = {}
+    if "routes" in wanted:
+        tables["routes"] = fx.route_statistics(base, settings)
+    if "taxi" in wanted:
+        tables["taxi"] = fx.origin_taxi_quantiles(base, settings)
+    if "carrier" in wanted:
+        tables["carrier"] = fx.carrier_delay_rates(base, settings)
+    if "season" in wanted:
+        tables["season"] = fx.month_weather_rates(base)
+    if "traffic" in wanted:
+        tables.update(fx.traffic_statistics(base))
+    return bounded_all(tables)
 
 
 def joined_features(base: DataFrame, stats: dict[str, DataFrame], settings: Settings = DEFAULT,

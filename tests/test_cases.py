@@ -338,3 +338,34 @@ def test_bucketed_quantiles_equal_single_pass_percentile(spark):
         assert forced[k][1] == pytest.approx(single[k][1], rel=1e-12, abs=1e-12)
     whole = exact_quantiles(df, [], "x", qs, buckets=8, max_distinct=0).collect()[0]
     assert whole["n"] == 1000 + 50 + 9 + 37 + 1
+
+
+def test_csv_reader_binds_columns_by_name(spark, scratch):
+    from tarmac.sources.flights import read_flights_csv
+
+    # Made-up export with shuffled columns, clock values written as decimals and an unreadable number.
+    path = f"{scratch}/flights.csv"
+    with open(path, "w") as fh:
+        fh.write("Origin,flight_id,DepTime,ArrDelay,Date,Cancelled,Extra\n")
+        fh.write("AAA,1,1829.0,12,03-01-2019,0,x\n")
+        fh.write("BBB,2,,oops,junk,1,y\n")
+    df = read_flights_csv(spark, path)
+    assert df.columns == list(FLIGHT_COLUMNS)
+    got = [(r["flight_id"], r["Origin"], r["DepTime"], r["ArrDelay"], r["Cancelled"], r["TailNum"]) for r in df.orderBy("flight_id").collect()]
+    assert got == [(1, "AAA", 1829, 12.0, 0, None), (2, "BBB", None, None, 1, None)]
+
+
+def test_origin_filter_gives_the_same_features_as_filtering_after(spark, data_root):
+    import os
+
+    from tarmac.jobs import tables
+    from tarmac.plans.features import build_features
+
+    current = tables.current(spark, os.path.join(data_root, "sf0.001"))
+    hub = current.groupBy("Origin").count().orderBy(F.desc("count")).first()[0]
+    first = build_features(fx.filter_origin(current, hub), materialize=False)
+    after = fx.filter_origin(build_features(current, materialize=False), [hub])
+    def rows(df):
+        return sorted(str(tuple(round(v, 9) if isinstance(v, float) else v for v in r)) for r in df.collect())
+
+    assert rows(first) == rows(after)
