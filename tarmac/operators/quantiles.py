@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import bounded
+from tarmac.operators.joins import bounded, max_broadcast_rows
 
 DEFAULT_BUCKETS = 1 << 14
 # Largest number of distinct values one group may hold for the single-pass ``percentile``.
@@ -49,9 +50,11 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str | Column, q
         F.max("_v").alias("_hi"),
         F.approx_count_distinct("_v", 0.05).alias("_d"),
     )
-    ranges = bounded(sizes)
-    widest = ranges.agg(F.max("_d")).collect()[0][0] or 0
-    if widest <= max_distinct:
+    # One job sizes the groups: how many there are and the most distinct values any of them holds.
+    sizes = sizes.persist(StorageLevel.MEMORY_AND_DISK)
+    info = sizes.agg(F.count(F.lit(1)).alias("groups"), F.max("_d").alias("widest")).collect()[0]
+    ranges = F.broadcast(sizes) if info["groups"] <= max_broadcast_rows(sizes) else sizes
+    if (info["widest"] or 0) <= max_distinct:
         qs = F.array(*[F.lit(float(q)) for q in quantiles])
         out = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", qs).alias("q"))
         return out.drop("_all") if whole else out
