@@ -16,6 +16,7 @@ from tarmac.sources.predictions import distinct_predictions, read_prediction_log
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction log, each entry once."""
     configure(spark)
     return distinct_predictions(read_prediction_log(spark, table_path(data_dir, "risk_predictions")))
 
@@ -32,10 +33,12 @@ def scored_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered action codes for each logged prediction with a current flight."""
     return actions.recommend_actions(scored_flights(spark, data_dir))
 
 
 def flight_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert level and congestion and weather advisories for each logged prediction."""
     return actions.flight_alerts(scored_flights(spark, data_dir))
 
 

@@ -35,6 +35,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_clock_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight date, month, weekend flag, departure and arrival hours, peak flag and time slot of each current flight."""
     return tables.prepared(spark, data_dir).select(
         "flight_id", "flight_date", "Month", "IsWeekend", "DepHour", "ArrHour", "IsPeakHour", "DepSlot"
     )
@@ -47,6 +48,7 @@ def _base_and_stats(spark: SparkSession, data_dir: str, *names: str):
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per origin, date and hour, arrivals per route and arrival hour, airspace-delay share and airport congestion score."""
     base, stats = _base_and_stats(spark, data_dir, "traffic")
     return fx.with_hourly_traffic(base, stats).select(
         "flight_id",
@@ -60,22 +62,26 @@ def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route: flights, delay mean and deviation, cancellation and weather-delay rates, history flag, taxi-in quartile."""
     return fx.route_statistics(tables.prepared(spark, data_dir))
 
 
 def taxi_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi-out above the origin's 10th percentile and taxi-out excess over its 25th percentile, per flight."""
     return fx.with_taxi_features(tables.prepared(spark, data_dir)).select(
         "flight_id", "additional_taxiout", "taxiout_excess"
     )
 
 
 def aircraft_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes since the aircraft's previous arrival at this origin, with short-turnaround and late-inbound flags."""
     return fx.with_rotation(tables.prepared(spark, data_dir)).select(
         "flight_id", "turnaround_prev", "short_turnaround_flag", "late_inbound_flag"
     )
 
 
 def delay_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier delay rate, imputed route delay and cancel rates, and the weighted delay risk index, per flight."""
     base, stats = _base_and_stats(spark, data_dir, "routes", "carrier")
     f = fx.with_route_statistics(base, stats["routes"], checked=True)
     f = fx.with_carrier_rate(f, rates=stats["carrier"])
@@ -84,6 +90,7 @@ def delay_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather share of the flight's delay, route and seasonal weather rates, history flag and weather risk score."""
     base, stats = _base_and_stats(spark, data_dir, "routes", "season")
     f = fx.with_route_statistics(base, stats["routes"], checked=True)
     f = fx.with_weather_history(fx.with_seasonality(f, rates=stats["season"]))
@@ -102,14 +109,17 @@ def congestion_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def congestion_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi-in excess and the combined congestion score of each flight."""
     return congestion_inputs(spark, data_dir).select("flight_id", "taxiin_excess", "congestion_score")
 
 
 def disruption_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HIGH, RISK or NO disruption of each flight from its delay, cancellation and diversion."""
     return labels.with_disruption_label(tables.current(spark, data_dir)).select("flight_id", "disruption_risk")
 
 
 def congestion_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PROBABLE, RISK or NO congestion of each flight against its origin's 60th and 85th percentiles."""
     return labels.with_congestion_label(congestion_inputs(spark, data_dir)).select("flight_id", "congestion_risk")
 
 
@@ -119,6 +129,7 @@ def approx_congestion_thresholds(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def congestion_proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Congestion read from airport congestion score and extra taxi-out, for flights without a congestion label."""
     base, stats = _base_and_stats(spark, data_dir, "taxi", "traffic")
     f = fx.with_hourly_traffic(fx.with_taxi_features(base, quantiles=stats["taxi"]), stats)
     return f.select("flight_id", labels.congestion_proxy().alias("congestion_label"))
@@ -133,11 +144,13 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tail_rotation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per aircraft: flights, short turnarounds, late-inbound departures and median turnaround."""
     f = fx.with_rotation(tables.prepared(spark, data_dir))
     return reports.tail_rotation_summary(f)
 
 
 def carrier_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and carrier: flights, mean delay, percent late and cancellation rate."""
     return reports.carrier_route_delays(tables.prepared(spark, data_dir))
 
 

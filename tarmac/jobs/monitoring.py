@@ -16,22 +16,27 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of six numeric flight columns, months 2-12 against month 1."""
     return drift.numeric_drift_sided(_split(spark, data_dir))
 
 
 def approx_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """numeric_drift with sketched deciles for very large inputs."""
     return drift.numeric_drift_sided(_split(spark, data_dir), approximate=True)
 
 
 def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share drift of six categorical flight columns, months 2-12 against month 1."""
     return drift.categorical_drift_sided(_split(spark, data_dir))
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric and categorical drift of the month split in one table."""
     return drift.drift_report_sided(_split(spark, data_dir))
 
 
 def drift_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric drift of each origin airport's own flights."""
     return drift.numeric_drift_sided(_split(spark, data_dir), by=["Origin"])
 
 
@@ -41,21 +46,26 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class of the logged predictions, with the summary rows."""
     return metrics.classification_report(_log(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged predictions counted by true and predicted class, zeros included."""
     return metrics.confusion_matrix(_log(spark, data_dir))
 
 
 def recent_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and macro F1 of every logged prediction with a known outcome."""
     return metrics.recent_performance(_log(spark, data_dir))
 
 
 def daily_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of logged predictions per model version and UTC day."""
     return metrics.daily_performance(_log(spark, data_dir))
 
 
 def prediction_log_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the prediction log exists and carries both label columns."""
     configure(spark)
     return metrics.prediction_log_status(spark, table_path(data_dir, "risk_predictions"))

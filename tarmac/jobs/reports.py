@@ -32,10 +32,12 @@ def _weather_scored(spark: SparkSession, data_dir: str, traffic: bool = False) -
 
 
 def delays_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airlines ranked by percent of flights more than 15 minutes late."""
     return reports.delays_by_airline(tables.current(spark, data_dir))
 
 
 def delays_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay ranking keyed by carrier code."""
     return reports.delays_by_carrier(tables.current(spark, data_dir))
 
 
@@ -45,46 +47,57 @@ def top_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, mean delay, percent late and percent HIGH disruption over all current flights."""
     return reports.delay_kpis(with_disruption_label(tables.current(spark, data_dir)))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of each class of both labels."""
     return reports.label_distribution(plan.enriched_flights(tables.current(spark, data_dir)))
 
 
 def monthly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay per calendar month."""
     return reports.monthly_delay(tables.prepared(spark, data_dir))
 
 
 def route_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes ranked by the number and share of HIGH disruption flights."""
     return reports.route_high_risk(_labelled(spark, data_dir))
 
 
 def hour_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departure hours ranked by the number and share of HIGH disruption flights."""
     return reports.hour_high_risk(_labelled(spark, data_dir))
 
 
 def hourly_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent HIGH disruption for every departure hour."""
     return reports.hourly_risk_profile(_labelled(spark, data_dir))
 
 
 def weather_high_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of flights whose weather risk score exceeds 0.6."""
     return reports.weather_high_share(_weather_scored(spark, data_dir))
 
 
 def operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, mean taxi-out, busiest departure hour and mean airport congestion score."""
     return reports.operations_summary(fx.with_hourly_traffic(tables.prepared(spark, data_dir)))
 
 
 def airport_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin and day: flights, cancellations, mean delay, percent late and percent HIGH."""
     return reports.airport_daily_summary(_labelled(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the six congestion columns."""
     return reports.describe_numeric(_congestion(spark, data_dir))
 
 
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """describe_numeric with sketched quartiles for very large inputs."""
     return reports.describe_numeric(_congestion(spark, data_dir), approximate=True)
 
 
@@ -95,10 +108,12 @@ def _congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty equal-width bins of the weather risk score and the airport congestion score."""
     return reports.feature_histogram(_weather_scored(spark, data_dir, traffic=True))
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selectable values of the five dashboard filters."""
     return reports.filter_domains(tables.prepared(spark, data_dir))
 
 
@@ -111,30 +126,37 @@ def slice_flights(spark: SparkSession, data_dir: str, airline: str | None = "Aur
 
 
 def flight_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable caption for every flight, for picking it in the dashboard."""
     return reports.flight_lookup(tables.prepared(spark, data_dir))
 
 
 def top_airlines_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten airlines with the highest mean delay."""
     return reports.top_airlines_by_delay(tables.current(spark, data_dir))
 
 
 def top_risky_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten destination airports with the highest percent HIGH disruption."""
     return reports.top_risky_destinations(with_disruption_label(tables.current(spark, data_dir)))
 
 
 def top_airlines_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten airlines with the most flights."""
     return reports.top_airlines_by_volume(tables.current(spark, data_dir))
 
 
 def top_categories(spark: SparkSession, data_dir: str, column: str = "Dest") -> DataFrame:
+    """The ten most frequent values of a categorical column (destination by default)."""
     return reports.top_categories(tables.current(spark, data_dir), column)
 
 
 def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred current flights with the smallest ids."""
     return reports.feature_preview(_labelled(spark, data_dir))
 
 
 def weather_delay_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A repeatable sample of 500 flights for the weather-versus-delay scatter view."""
     return reports.weather_delay_sample(_weather_scored(spark, data_dir), seed=seed)
 
 

@@ -10,6 +10,7 @@ from tarmac.sources.flights import current_flights, read_flight_records
 
 
 def flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored flight versions of a data folder, with the declared schema."""
     configure(spark)
     return read_flight_records(spark, table_path(data_dir, "flight_records"))
 

@@ -11,15 +11,18 @@ from tarmac.sources import weather as src
 
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored weather-service responses of a data folder."""
     configure(spark)
     return src.read_payloads(spark, table_path(data_dir, "weather_payloads"))
 
 
 def weather_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The WMO code descriptions of a data folder."""
     return src.read_weather_codes(spark, table_path(data_dir, "weather_codes"))
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed snapshot of every distinct observation, unstored."""
     return src.ingest_weather(payloads(spark, data_dir))
 
 
@@ -31,18 +34,22 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The WMO description of each observation."""
     return src.weather_descriptions(payloads(spark, data_dir), weather_codes(spark, data_dir))
 
 
 def weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's score, level and description of each observation."""
     return src.weather_alerts(payloads(spark, data_dir), weather_codes(spark, data_dir))
 
 
 def latest_weather_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest successful observation of each airport."""
     return wx.latest_weather_by_airport(snapshots(spark, data_dir))
 
 
 def flight_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current flight with the last successful observation at its origin before departure."""
     flights = wx.departure_instant(tables.prepared(spark, data_dir))
     return wx.flight_weather_asof(flights, snapshots(spark, data_dir))
 
