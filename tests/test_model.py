@@ -63,3 +63,25 @@ def test_learns_a_planted_signal(spark):
     scored = ml.score_flights(m, df, keep=("flight_id", "disruption_risk"))
     accuracy = scored.select(F.avg((F.col("y_pred") == F.col("disruption_risk")).cast("double"))).collect()[0][0]
     assert accuracy > 0.95
+
+
+def test_label_encoding_round_trip(spark):
+    from tarmac.operators.model import decode_label, encode_label
+
+    df = spark.createDataFrame([("HIGH_DISRUPTION",), ("NO_DISRUPTION",), ("RISK_DISRUPTION",), ("other",), (None,)], "disruption_risk string")
+    enc = encode_label(df)
+    assert [r["label"] for r in enc.collect()] == [0, 1, 2, None, None]
+    back = decode_label(enc.drop("disruption_risk"))
+    assert [r["disruption_risk"] for r in back.collect()] == ["HIGH_DISRUPTION", "NO_DISRUPTION", "RISK_DISRUPTION", None, None]
+
+
+def test_stored_metrics_reproduce_the_report(spark, scratch):
+    from tarmac.operators.metrics import classification_report, write_metrics
+
+    log = spark.createDataFrame([("A", "A"), ("A", "B"), ("B", "B")], "y_true string, y_pred string")
+    write_metrics(log, scratch)
+    stored = spark.read.json(f"{scratch}/classification_report").select("label", "f1").collect()
+    want = classification_report(log).select("label", "f1").collect()
+    assert sorted(map(tuple, stored)) == sorted(map(tuple, want))
+    # The three disruption classes plus the two seen values, every pair.
+    assert spark.read.json(f"{scratch}/confusion_matrix").count() == 25
