@@ -369,3 +369,88 @@ def test_origin_filter_gives_the_same_features_as_filtering_after(spark, data_ro
         return sorted(str(tuple(round(v, 9) if isinstance(v, float) else v for v in r)) for r in df.collect())
 
     assert rows(first) == rows(after)
+
+
+def test_rotation_matches_brute_force_on_a_hot_aircraft(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    # Made-up schedule: one aircraft flies most legs, across every month, with some missing values.
+    for i in range(1500):
+        tail = "HOT" if i % 10 < 8 else rng.choice(["T1", "T2", None])
+        day = datetime.date(2024, 1, 1) + datetime.timedelta(days=rng.randrange(366))
+        date = None if rng.random() < 0.03 else day.strftime("%d-%m-%Y")
+        dep = None if rng.random() < 0.03 else rng.randrange(0, 24) * 100 + rng.randrange(0, 60)
+        arr = None if rng.random() < 0.03 else rng.randrange(0, 24) * 100 + rng.randrange(0, 60)
+        delay = None if rng.random() < 0.05 else float(rng.randrange(-20, 90))
+        rows.append({"TailNum": tail, "Origin": rng.choice(["AAA", "BBB"]), "Date": date, "DepTime": dep,
+                     "ArrTime": arr, "ArrDelay": delay})
+    df = prepared_flights(flights(spark, rows))
+    got = {r["flight_id"]: (r["turnaround_prev"], r["short_turnaround_flag"], r["late_inbound_flag"])
+           for r in fx.with_rotation(df).collect()}
+
+    def minutes(d, t):
+        if d is None or t is None:
+            return None
+        return (d - datetime.date(1970, 1, 1)).days * 1440 + (t // 100) * 60 + t % 100
+
+    base = [r.asDict() for r in df.collect()]
+    want = {}
+    groups = {}
+    for r in base:
+        if r["TailNum"] is None or r["Origin"] is None:
+            want[r["flight_id"]] = (None, 0, 0)
+        else:
+            groups.setdefault((r["Origin"], r["TailNum"]), []).append(r)
+    far = datetime.date(9999, 1, 1)
+    for legs in groups.values():
+        legs.sort(key=lambda r: (r["flight_date"] is None, r["flight_date"] or far, r["DepTime"] is None,
+                                 r["DepTime"] or 0, r["flight_id"]))
+        prev = None
+        for r in legs:
+            if prev is None:
+                want[r["flight_id"]] = (None, 0, 0)
+            else:
+                a, b = minutes(r["flight_date"], r["DepTime"]), minutes(prev["flight_date"], prev["ArrTime"])
+                turn = None if a is None or b is None else float(a - b)
+                late = 1 if prev["ArrDelay"] is not None and prev["ArrDelay"] > 30 else 0
+                want[r["flight_id"]] = (turn, 1 if turn is not None and turn < 45 else 0, late)
+            prev = r
+    assert got == want
+
+
+def test_weather_asof_matches_brute_force(spark):
+    import random
+
+    from tarmac.operators.weather import departure_instant, flight_weather_asof
+
+    rng = random.Random(11)
+    start = datetime.datetime(2024, 5, 1)
+    obs = []
+    # Made-up observations, sparse on some days, with repeated times at one airport.
+    for i in range(400):
+        at = start + datetime.timedelta(minutes=15 * rng.randrange(0, 4 * 24 * 6))
+        obs.append((i + 1, rng.choice(["AAA", "BBB"]), at, rng.random() < 0.9, round(rng.random(), 3)))
+    obs += [(1001, "AAA", start + datetime.timedelta(hours=30), True, 0.5),
+            (1002, "AAA", start + datetime.timedelta(hours=30), True, 0.7)]
+    snaps = spark.createDataFrame(obs, "obs_id long, airport string, observed_at timestamp, success boolean, wx_risk_score_runtime double")
+    rows = []
+    for i in range(300):
+        day = start.date() + datetime.timedelta(days=rng.randrange(-1, 8))
+        rows.append({"Origin": rng.choice(["AAA", "BBB", "CCC", None]), "Date": day.strftime("%d-%m-%Y"),
+                     "DepTime": None if rng.random() < 0.05 else rng.randrange(0, 24) * 100 + rng.randrange(0, 60)})
+    rows.append({"Origin": "AAA", "Date": "02-05-2024", "DepTime": 600})
+    f = departure_instant(prepared_flights(flights(spark, rows)))
+    got = {r["flight_id"]: (r["obs_id"], r["wx_risk_score_runtime"]) for r in flight_weather_asof(f, snaps).collect()}
+    good = [o for o in obs if o[3]]
+    want = {}
+    for r in f.collect():
+        best = None
+        if r["Origin"] is not None and r["dep_ts"] is not None:
+            cands = [o for o in good if o[1] == r["Origin"] and o[2] <= r["dep_ts"]]
+            if cands:
+                best = max(cands, key=lambda o: (o[2], o[0]))
+        want[r["flight_id"]] = (best[0], best[4]) if best else (None, None)
+    assert got == want
+    assert got[len(rows)] == (1002, 0.7)
