@@ -40,29 +40,30 @@ def drift_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.numeric_drift_sided(_split(spark, data_dir), by=["Origin"])
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluable_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged predictions with a known outcome, each entry once."""
     configure(spark)
     return metrics.evaluable(read_prediction_log(spark, table_path(data_dir, "risk_predictions")))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per class of the logged predictions, with the summary rows."""
-    return metrics.classification_report(_log(spark, data_dir))
+    return metrics.classification_report(evaluable_log(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged predictions counted by true and predicted class, zeros included."""
-    return metrics.confusion_matrix(_log(spark, data_dir))
+    return metrics.confusion_matrix(evaluable_log(spark, data_dir))
 
 
 def recent_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and macro F1 of every logged prediction with a known outcome."""
-    return metrics.recent_performance(_log(spark, data_dir))
+    return metrics.recent_performance(evaluable_log(spark, data_dir))
 
 
 def daily_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of logged predictions per model version and UTC day."""
-    return metrics.daily_performance(_log(spark, data_dir))
+    return metrics.daily_performance(evaluable_log(spark, data_dir))
 
 
 def prediction_log_status(spark: SparkSession, data_dir: str) -> DataFrame:

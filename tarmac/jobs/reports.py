@@ -9,10 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.jobs import tables
+from tarmac.jobs import weather as weather_jobs
+from tarmac.jobs.features import congestion_inputs
+from tarmac.jobs.monitoring import evaluable_log
+from tarmac.operators import drift
 from tarmac.operators import features as fx
 from tarmac.operators import reports
 from tarmac.operators.labels import with_disruption_label
+from tarmac.operators.weather import departure_instant, flight_weather_asof
 from tarmac.plans import features as plan
+from tarmac.plans.reports import as_rows, dashboard_tables, insights_table, monitoring_long, monitoring_tables
+from tarmac.plans.reports import operational_insights as insight_tables
+from tarmac.session import scratch_path
 
 
 def _labelled(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
@@ -102,7 +110,6 @@ def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tarmac.jobs.features import congestion_inputs
 
     return congestion_inputs(spark, data_dir)
 
@@ -162,9 +169,7 @@ def weather_delay_sample(spark: SparkSession, data_dir: str, seed: int = 42) ->
 
 def operational_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airline ranking, risky routes, risky hours and weather share as one long table."""
-    from tarmac.plans.reports import insights_table, operational_insights as bundle
-
-    return insights_table(bundle(_weather_scored(spark, data_dir)))
+    return insights_table(insight_tables(_weather_scored(spark, data_dir)))
 
 
 def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,14 +177,10 @@ def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every table of the run is stored; the result is their long form.
     """
-    from tarmac.jobs.monitoring import _log
-    from tarmac.operators import drift
-    from tarmac.plans.reports import monitoring_long, monitoring_tables
-
     flights = _weather_scored(spark, data_dir)
     flights = plan.stored(flights, "monitoring-flights")
-    out = plan.scratch_path(spark, "monitoring-report")
-    tables_ = monitoring_tables(drift.month_split(flights), _log(spark, data_dir), flights)
+    out = scratch_path(spark, "monitoring-report")
+    tables_ = monitoring_tables(drift.month_split(flights), evaluable_log(spark, data_dir), flights)
     for name, df in tables_.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     stored = {name: spark.read.parquet(f"{out}/{name}") for name in tables_}
@@ -194,16 +195,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, airline: str | None =
     The feature table is built once over all flights (statistics are not
     recomputed on the slice), then sliced by the dashboard filters.
     """
-    from tarmac.jobs import weather as weather_jobs
-    from tarmac.plans.reports import as_rows, dashboard_tables
-
     enriched = plan.enriched_flights(tables.current(spark, data_dir))
     sliced = plan.stored(
         reports.slice_flights(enriched, airline, dest_airport, dep_slot, month, day_of_week), "dashboard-slice"
     )
     snaps = weather_jobs.snapshots(spark, data_dir)
     alerts = weather_jobs.weather_alerts(spark, data_dir)
-    out = plan.scratch_path(spark, "dashboard")
+    out = scratch_path(spark, "dashboard")
     tables_ = dashboard_tables(sliced, snaps, alerts)
     for name, df in tables_.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
@@ -222,9 +220,6 @@ def congestion_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_at_departure_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes by the weather level observed at the origin before departure."""
-    from tarmac.jobs import weather as weather_jobs
-    from tarmac.operators.weather import departure_instant, flight_weather_asof
-
     flights = departure_instant(_labelled(spark, data_dir, stored=True))
     asof = flight_weather_asof(flights, weather_jobs.snapshots(spark, data_dir)).select("flight_id", "wx_risk_score_runtime")
     return reports.weather_at_departure_outcomes(flights.join(asof, "flight_id", "left"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans.features import prepared_flights
+from tarmac.plans.features import prepared_flights, stored
 from tarmac.session import configure, table_path
 from tarmac.sources.flights import current_flights, read_flight_records
 
@@ -27,6 +27,4 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared current flights written once to the shared folder, for jobs that read them several times."""
-    from tarmac.plans.features import stored
-
     return stored(prepared(spark, data_dir), "prepared-flights")

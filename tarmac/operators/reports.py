@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.config import DEFAULT, HIGH, Settings
+from tarmac.config import CONGESTION_PROBABLE, DEFAULT, HIGH, RISK_CONGESTION, Settings
 from tarmac.functions.calendar import weekday_name
 from tarmac.functions.columns import clean_double, flag, pct, round_half_even
 from tarmac.operators.quantiles import exact_quantiles
@@ -444,8 +444,6 @@ def late_inbound_impact(flights: DataFrame, settings: Settings = DEFAULT) -> Dat
 
 def congestion_by_hour(flights: DataFrame) -> DataFrame:
     """Per origin and departure hour: flights, mean congestion score and percent PROBABLE and RISK congestion."""
-    from tarmac.config import CONGESTION_PROBABLE, RISK_CONGESTION
-
     return (
         flights.where(F.col("Origin").isNotNull() & F.col("DepHour").isNotNull())
         .groupBy("Origin", "DepHour")

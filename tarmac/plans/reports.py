@@ -120,25 +120,6 @@ def monitoring_long(tables: Mapping[str, DataFrame]) -> DataFrame:
     return drift_long.unionByName(perf).unionByName(insights)
 
 
-DASHBOARD_REPORTS = (
-    "kpis",
-    "label_distribution",
-    "monthly_delay",
-    "top_airlines_by_delay",
-    "hourly_risk_profile",
-    "top_risky_destinations",
-    "weather_delay_sample",
-    "histograms",
-    "describe_congestion",
-    "top_destinations",
-    "profile",
-    "preview",
-    "operations_summary",
-    "top_airlines_by_volume",
-    "airport_weather",
-)
-
-
 def dashboard_tables(sliced: DataFrame, snapshots: DataFrame, alerts: DataFrame) -> dict[str, DataFrame]:
     """Every table behind the dashboard, over one slice of enriched flights."""
     latest = latest_weather_by_airport(snapshots).select("airport", "obs_id")
