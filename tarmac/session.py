@@ -28,7 +28,8 @@ def build_session(master: str | None = None, app_name: str = "tarmac", conf: dic
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_CONF, **(conf or {})}.items():
+    # The web UI is a server of its own; jobs run without it unless asked for.
+    for key, value in {"spark.ui.enabled": "false", **SESSION_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     configure(spark)
