@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.jobs import tables
 from tarmac.operators import weather as wx
+from tarmac.plans.features import stored
 from tarmac.session import configure, scratch_path, table_path
 from tarmac.sources import weather as src
 
@@ -51,7 +52,8 @@ def latest_weather_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current flight with the last successful observation at its origin before departure."""
     flights = wx.departure_instant(tables.prepared(spark, data_dir))
-    return wx.flight_weather_asof(flights, snapshots(spark, data_dir))
+    # Both sides of the merge read the parsed observations, so they are parsed once and stored.
+    return wx.flight_weather_asof(flights, stored(snapshots(spark, data_dir), "weather-snapshots"))
 
 
 def hourly_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
