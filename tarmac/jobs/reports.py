@@ -223,3 +223,8 @@ def weather_at_departure_outcomes(spark: SparkSession, data_dir: str) -> DataFra
     flights = departure_instant(_labelled(spark, data_dir, stored=True))
     asof = flight_weather_asof(flights, weather_jobs.snapshots(spark, data_dir)).select("flight_id", "wx_risk_score_runtime")
     return reports.weather_at_departure_outcomes(flights.join(asof, "flight_id", "left"))
+
+
+def carrier_monthly_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's punctuality month by month."""
+    return reports.carrier_monthly_delays(_labelled(spark, data_dir))

@@ -203,3 +203,10 @@ FROM w WHERE Origin IS NOT NULL GROUP BY Origin, weather_level
 
 
 WEATHER_AT_DEPARTURE_OUTCOMES_SQL = _weather_at_departure()
+
+CARRIER_MONTHLY_DELAYS_SQL = _LABELLED + """
+SELECT UniqueCarrier, Month, count(*) AS n_flights, avg(ArrDelay) AS avg_arr_delay,
+  avg(CASE WHEN ArrDelay > 15 THEN 1.0 ELSE 0.0 END) * 100.0 AS pct_delayed_15,
+  avg(CASE WHEN disruption_risk = 'HIGH_DISRUPTION' THEN 1.0 ELSE 0.0 END) * 100.0 AS pct_high
+FROM lab WHERE UniqueCarrier IS NOT NULL AND Month IS NOT NULL GROUP BY UniqueCarrier, Month
+"""

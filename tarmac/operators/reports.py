@@ -478,3 +478,22 @@ def weather_at_departure_outcomes(flights: DataFrame, settings: Settings = DEFAU
             pct(F.col("disruption_risk") == HIGH).alias("pct_high"),
         )
     )
+
+
+def carrier_monthly_delays(flights: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per carrier and calendar month: flights, mean delay, percent late and percent HIGH disruption.
+
+    Needs Month and disruption_risk; follows each carrier's punctuality through the year.
+    """
+    t = settings.thresholds
+    delay = clean_double("ArrDelay")
+    return (
+        flights.where(F.col("UniqueCarrier").isNotNull() & F.col("Month").isNotNull())
+        .groupBy("UniqueCarrier", "Month")
+        .agg(
+            F.count(F.lit(1)).alias("n_flights"),
+            F.avg(delay).alias("avg_arr_delay"),
+            pct(delay > t.delayed_minutes).alias("pct_delayed_15"),
+            pct(F.col("disruption_risk") == HIGH).alias("pct_high"),
+        )
+    )
