@@ -113,8 +113,8 @@ REFERENCE_TABLES = ("routes", "taxi", "carrier", "season", "hours", "dest_hours"
 
 def store_reference(current: DataFrame, path: str, settings: Settings = DEFAULT) -> None:
     """Compute and store the statistics of a reference set of flights, and its prepared flights."""
-    base = stored(prepared_flights(current, settings), "reference-flights")
-    base.write.mode("overwrite").parquet(f"{path}/flights")
+    prepared_flights(current, settings).write.mode("overwrite").parquet(f"{path}/flights")
+    base = current.sparkSession.read.parquet(f"{path}/flights")
     stats = group_statistics(base, settings)
     f = stored(joined_features(base, stats, settings), "reference-features")
     origin = bounded(origin_statistics(f))
@@ -125,6 +125,7 @@ def store_reference(current: DataFrame, path: str, settings: Settings = DEFAULT)
 
 
 def load_reference(spark, path: str) -> dict[str, DataFrame]:
+    """The stored reference statistics, size-checked for broadcast, and the reference flights."""
     tables = {name: spark.read.parquet(f"{path}/{name}") for name in REFERENCE_TABLES}
     out = bounded_all(tables)
     out["flights"] = spark.read.parquet(f"{path}/flights")
