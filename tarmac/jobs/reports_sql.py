@@ -210,3 +210,11 @@ SELECT UniqueCarrier, Month, count(*) AS n_flights, avg(ArrDelay) AS avg_arr_del
   avg(CASE WHEN disruption_risk = 'HIGH_DISRUPTION' THEN 1.0 ELSE 0.0 END) * 100.0 AS pct_high
 FROM lab WHERE UniqueCarrier IS NOT NULL AND Month IS NOT NULL GROUP BY UniqueCarrier, Month
 """
+
+FLIGHT_LOOKUP_SQL = "WITH " + PREPARED_CTES + """
+SELECT flight_id, Airline, Dest_Airport, DepHour,
+  'Flight ' || CAST(flight_id AS VARCHAR) || ' - ' || coalesce(Airline, 'unknown airline') || ' to '
+    || coalesce(Dest_Airport, 'unknown destination') || ' at ' || coalesce(CAST(DepHour AS VARCHAR), '?') || 'h'
+    AS caption
+FROM cal
+"""
