@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.jobs import tables
 from tarmac.operators import features as fx
 from tarmac.operators import labels
 from tarmac.operators import reports
+from tarmac.operators.joins import attach, bounded
 from tarmac.plans import features as plan
 from tarmac.session import scratch_path
 from tarmac.sources import flights as src
@@ -158,3 +160,19 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature and label of every current flight, unstored, for the report jobs."""
     return plan.enriched_flights(tables.current(spark, data_dir))
 
+
+
+def origin_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin: the congestion thresholds, imputation medians and scaling ranges behind its features.
+
+    These are the statistics that make a flight's scores and labels what they
+    are, in one row per airport, for auditing a feature build.
+    """
+    base = plan.stored(plan.prepared_flights(tables.current(spark, data_dir)), "prepared-flights")
+    joined = plan.stored(plan.joined_features(base, plan.group_statistics(base)), "flight-features")
+    origin = bounded(plan.origin_statistics(joined))
+    scored = fx.with_congestion_score(attach(joined, origin, ["Origin"], checked=True), stats=origin)
+    thresholds = labels.congestion_thresholds(scored)
+    ranges = [F.col(f"_{k}_{c}").alias(f"{c}_{k}") for c in fx.RELIABILITY_COLUMNS + fx.CONGESTION_SCALED for k in ("min", "max")]
+    medians = [F.col(f"_med_{c}").alias(f"{c}_median") for c in fx.RELIABILITY_COLUMNS]
+    return thresholds.join(origin.select("Origin", *medians, *ranges), "Origin", "left")

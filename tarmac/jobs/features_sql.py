@@ -314,3 +314,17 @@ CARRIER_ROUTE_DELAYS_SQL = (
 STREAM_UPSERT_FLIGHTS_SQL = (
     "WITH " + PREPARED_CTES + " SELECT flight_id, ingested_at, Origin, Dest, ArrDelay, Cancelled, Diverted FROM cur"
 )
+
+ORIGIN_FEATURE_STATISTICS_SQL = "WITH " + ENRICHED_CTES + """
+SELECT thr.Origin, thr.n_scores, thr.p60, thr.p85,
+  o.med_rmd AS route_mean_delay_median, o.med_cdr AS carrier_delay_rate_median,
+  o.med_rcr AS route_cancel_rate_median,
+  o.mn_rmd AS route_mean_delay_min, o.mx_rmd AS route_mean_delay_max,
+  o.mn_cdr AS carrier_delay_rate_min, o.mx_cdr AS carrier_delay_rate_max,
+  o.mn_rcr AS route_cancel_rate_min, o.mx_rcr AS route_cancel_rate_max,
+  o.mn_toe AS taxiout_excess_min, o.mx_toe AS taxiout_excess_max,
+  o.mn_tie AS taxiin_excess_min, o.mx_tie AS taxiin_excess_max,
+  o.mn_ohd AS origin_hourly_density_min, o.mx_ohd AS origin_hourly_density_max,
+  o.mn_dhd AS dest_hourly_density_min, o.mx_dhd AS dest_hourly_density_max
+FROM thr LEFT JOIN ostats o ON thr.Origin = o.Origin
+"""
