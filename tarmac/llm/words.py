@@ -68,7 +68,7 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
-def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A fingerprint of ``values[start:end]`` for each pair of bounds, in time independent of their length."""
     size = 1 << int(len(values)).bit_length()
     total = np.zeros(len(values) + 1, np.uint64)
@@ -76,6 +76,12 @@ def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((total[ends] - total[starts]) * _powers(_INVERSE, size)[starts] + (ends - starts).astype(np.uint64))
 
 
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All indices of some ranges, one range after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and each text's bounds in them; null is as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -96,7 +102,7 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool =
     edge[bounds] = True
     starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
     ends = np.flatnonzero(inside[:-1] & (edge | ~inside[1:]))
-    return Words(data, starts, ends, np.searchsorted(starts, bounds), _ranges(_BYTE_VALUES[data], starts, ends))
+    return Words(data, starts, ends, np.searchsorted(starts, bounds), range_hashes(_BYTE_VALUES[data], starts, ends))
 
 
 def windows(words: Words, size: int, whole_if_shorter: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,7 +119,7 @@ def windows(words: Words, size: int, whole_if_shorter: bool = False) -> tuple[np
     first = np.concatenate([[0], np.cumsum(runs)])
     starts = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], runs)
     ends = np.minimum(starts + size, np.repeat(words.first[1:], runs))
-    return _ranges(words.hashes, starts, ends), starts, first
+    return range_hashes(words.hashes, starts, ends), starts, first
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
