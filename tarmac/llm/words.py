@@ -35,8 +35,8 @@ ALPHANUMERIC[128:] = True
 for _first, _last in ("09", "AZ", "az"):
     ALPHANUMERIC[ord(_first) : ord(_last) + 1] = True
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -95,7 +95,7 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool =
     """The words of each text: the longest runs of ``word_bytes``."""
     data, bounds = text_bytes(texts)
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = word_bytes[data]
     edge = np.zeros(len(data) + 1, bool)  # texts lie end to end, so a word also ends where its text does
