@@ -91,8 +91,8 @@ def _pack(size: int, buckets: int):
             packed = (words.hashes >> np.uint64(32)).astype(np.uint32)
             rows = np.flatnonzero(np.diff(bucket, prepend=-1))
             for a, b in zip(rows, np.append(rows[1:], len(bucket))):
-                spread = spread(at[starts[a:b]], lengths[a:b] + size - 1)
-                yield _row(int(bucket[a]), False, docs[starts[a:b]], place[starts[a:b]], lengths[a:b], packed[spread].tobytes())
+                own = spread(at[starts[a:b]], lengths[a:b] + size - 1)
+                yield _row(int(bucket[a]), False, docs[starts[a:b]], place[starts[a:b]], lengths[a:b], packed[own].tobytes())
 
     return run
 

@@ -76,6 +76,14 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((total[ends] - total[starts]) * _powers(_INVERSE, size)[starts] + (ends - starts).astype(np.uint64))
 
 
+def without_one(values: np.ndarray) -> np.ndarray:
+    """For each place, the fingerprint of the sequence with the value there left out."""
+    size = 1 << int(len(values)).bit_length()
+    total = np.append(np.uint64(0), np.cumsum(values * _powers(_BASE, size)[: len(values)], dtype=np.uint64))
+    after = (total[-1] - total[1:]) * np.uint64(_INVERSE)  # each later value moves up by one place
+    return mix(total[:-1] + after + np.uint64(len(values) - 1))
+
+
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All indices of some ranges, one range after the other."""
     before = np.cumsum(lengths) - lengths
