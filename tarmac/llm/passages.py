@@ -28,7 +28,7 @@ from tarmac.llm.words import chunks, mix, range_hashes, spread, windows, words_o
 
 MINIMISER_WORDS = 3
 #: Text per bucket: a bucket's windows are sorted in one task's memory.
-BUCKET_BYTES = 12_000_000
+BUCKET_BYTES = 4_000_000
 
 _PACKED = "bucket int, repeats boolean, docs binary, starts binary, counts binary, words binary"
 _SPANS = "doc_id long, start int, end int"

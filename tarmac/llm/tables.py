@@ -9,10 +9,17 @@ from tarmac.session import scratch_path, table_path
 
 #: A side is broadcast only if it has been counted and stays below this size.
 MAX_BROADCAST_BYTES = 32_000_000
+#: Rows that a Python worker receives at once.
+ROWS_PER_BATCH = 1000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table of a data folder."""
+    """A stored table of a data folder.
+
+    Rows with whole texts are long, so Python workers get fewer of them at a time
+    than by default, for this session from now on.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return spark.read.parquet(table_path(data_dir, name))
 
 

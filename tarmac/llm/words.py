@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 
 # Work on so many bytes of text at a time; one longer text is a chunk of its own.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _SPACES = [0x20, *range(0x09, 0x0E)]
 
