@@ -133,7 +133,8 @@ classes AS (
   UNION SELECT y_true FROM counts UNION SELECT y_pred FROM counts WHERE y_pred IS NOT NULL
 )
 SELECT t.c AS y_true, p.c AS y_pred, CAST(coalesce(k.n, 0) AS BIGINT) AS n
-FROM classes t, classes p LEFT JOIN counts k ON k.y_true = t.c AND k.y_pred = p.c
+FROM classes t, (SELECT c FROM classes UNION SELECT y_pred FROM counts) p
+LEFT JOIN counts k ON k.y_true = t.c AND k.y_pred IS NOT DISTINCT FROM p.c
 """
 
 RECENT_PERFORMANCE_SQL = _PER_CLASS + """

@@ -11,7 +11,7 @@ airport. Here the exact answer is found in two passes:
    inside their bucket.
 
 The result equals interpolating between the ranks floor(q(n-1)) and
-ceil(q(n-1)) of the sorted values, as ``percentile`` does.
+ceil(q(n-1)) of the sorted values, bit for bit as ``percentile`` does.
 """
 
 from __future__ import annotations
@@ -96,9 +96,10 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str | Column, q
     hi = picked.select(*keys, F.col("_r").alias("_r_hi"), F.col("_rv").alias("_v_hi"))
     solved = needs.join(lo, [*keys, "_r_lo"], "left").join(hi, [*keys, "_r_hi"], "left")
     frac = F.col("_pos") - F.col("_r_lo")
-    interpolated = F.when(
-        F.col("_r_lo") == F.col("_r_hi"), F.col("_v_lo")
-    ).otherwise((F.lit(1.0) - frac) * F.col("_v_lo") + frac * F.col("_v_hi"))
+    # The formula of ``percentile``, operation by operation: values tied with a threshold must not pass it.
+    interpolated = F.when(F.col("_v_lo") == F.col("_v_hi"), F.col("_v_lo")).otherwise(
+        (F.col("_r_hi") - F.col("_pos")) * F.col("_v_lo") + frac * F.col("_v_hi")
+    )
     solved = solved.withColumn("_x", interpolated)
     out = solved.groupBy(*keys, "_n").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_qi", "_x"))), lambda s: s["_x"]).alias("q")

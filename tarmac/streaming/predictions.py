@@ -1,8 +1,8 @@
 """Model-quality figures kept current as predictions are appended to the log.
 
 The running state is the confusion-count table, one row per (true class,
-predicted class); repeated log entries are dropped with a watermark on
-``logged_at`` (copies are identical rows). Each batch rewrites the count
+predicted class); repeated log entries are dropped by their id, however late
+they come. Each batch rewrites the count
 table in full, so replays and restarts never double count.
 """
 
@@ -10,18 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tarmac.operators.metrics import performance_from_counts
+from tarmac.streaming.flights import committed_folders
 from tarmac.streaming.sources import run_to_end
 
-DEDUP_HORIZON = "7 days"
 
-
-def confusion_count_stream(stream: DataFrame, output: str, checkpoint: str, horizon: str = DEDUP_HORIZON) -> None:
+def confusion_count_stream(stream: DataFrame, output: str, checkpoint: str) -> None:
     counts = (
-        stream.withWatermark("logged_at", horizon)
-        .dropDuplicatesWithinWatermark(["log_id"])
+        stream.dropDuplicates(["log_id"])
         .where(F.col("y_true").isNotNull())
         .groupBy("y_true", "y_pred")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -36,9 +33,9 @@ def confusion_count_stream(stream: DataFrame, output: str, checkpoint: str, hori
 
 def read_performance(spark, output: str) -> DataFrame:
     """recent_performance from the latest committed confusion counts; empty log gives nulls and 0."""
-    try:
+    if committed_folders(spark, output):
         epoch = spark.read.json(f"{output}/latest").collect()[0]["epoch"]
         counts = spark.read.parquet(f"{output}/batch={epoch}")
-    except AnalysisException:
+    else:
         counts = spark.createDataFrame([], "y_true string, y_pred string, n long")
     return performance_from_counts(counts)

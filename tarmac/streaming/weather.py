@@ -1,8 +1,7 @@
 """Weather responses scored as they are stored.
 
-Copies of a response are identical rows, ``received_at`` included, so a
-repeated obs_id is dropped with a watermark on ``received_at``: state is
-kept only for the watermark horizon instead of for every response ever seen.
+A repeated obs_id is dropped however late it comes: the stream keeps every id it
+has seen in its state store, so backfills count and repeats don't.
 """
 
 from __future__ import annotations
@@ -13,30 +12,27 @@ from pyspark.sql import functions as F
 from tarmac.sources.weather import alerts_from_rows, parse_snapshots
 from tarmac.streaming.sources import run_to_end
 
-DEDUP_HORIZON = "7 days"
 
+def distinct_responses(stream: DataFrame) -> DataFrame:
+    return stream.dropDuplicates(["obs_id"])
 
-def distinct_responses(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    return stream.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["obs_id"])
 
-
-def weather_risk_stream(stream: DataFrame, output: str, checkpoint: str, horizon: str = DEDUP_HORIZON) -> None:
+def weather_risk_stream(stream: DataFrame, output: str, checkpoint: str) -> None:
     """Append each new response's runtime snapshot to a Parquet table (exactly-once file sink)."""
-    scored = parse_snapshots(distinct_responses(stream, horizon)).select(
+    scored = parse_snapshots(distinct_responses(stream)).select(
         "obs_id", "airport", "observed_at", "success", "wx_risk_score_runtime"
     )
     run_to_end(scored.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
 
 
-def hourly_alert_count_stream(stream: DataFrame, codes: DataFrame, output: str, checkpoint: str,
-                              horizon: str = DEDUP_HORIZON) -> None:
+def hourly_alert_count_stream(stream: DataFrame, codes: DataFrame, output: str, checkpoint: str) -> None:
     """Maintain per (airport, hour of observed_at) counts of observations, failures and High alerts.
 
     Windows stay open for late responses, however late: the aggregate keeps
     one small row per airport and hour. Each batch rewrites the whole count
     table, so a replayed batch leaves it as it was.
     """
-    alerts = alerts_from_rows(distinct_responses(stream, horizon), codes)
+    alerts = alerts_from_rows(distinct_responses(stream), codes)
     counts = (
         alerts.where(F.col("observed_at").isNotNull())
         .groupBy("airport", F.window("observed_at", "1 hour").start.alias("window_start"))

@@ -327,17 +327,18 @@ def test_bucketed_quantiles_equal_single_pass_percentile(spark):
     from tarmac.operators.quantiles import exact_quantiles
 
     rows = [("a", float(v) / 7.0) for v in range(1000)] + [("a", 3.0)] * 50 + [("b", 1.0)] * 9 + [("b", None)]
+    rows += [("tied", 0.1 + 0.2)] * 101 + [("tied", 7.3)] * 9
     rows += [("c", float(v) ** 2) for v in range(37)] + [("d", float("nan")), ("d", 2.0)]
     df = spark.createDataFrame(rows, "k string, x double")
     qs = (0.0, 0.1, 0.25, 0.5, 0.6, 0.85, 1.0)
     forced = {r["k"]: (r["n"], r["q"]) for r in exact_quantiles(df, ["k"], "x", qs, buckets=16, max_distinct=0).collect()}
     single = {r["k"]: (r["n"], r["q"]) for r in exact_quantiles(df, ["k"], "x", qs).collect()}
-    assert set(forced) == set(single) == {"a", "b", "c", "d"}
+    assert set(forced) == set(single) == {"a", "b", "c", "d", "tied"}
     for k in forced:
         assert forced[k][0] == single[k][0]
-        assert forced[k][1] == pytest.approx(single[k][1], rel=1e-12, abs=1e-12)
+        assert forced[k][1] == single[k][1]
     whole = exact_quantiles(df, [], "x", qs, buckets=8, max_distinct=0).collect()[0]
-    assert whole["n"] == 1000 + 50 + 9 + 37 + 1
+    assert whole["n"] == 1000 + 50 + 9 + 37 + 1 + 110
 
 
 def test_csv_reader_binds_columns_by_name(spark, scratch):

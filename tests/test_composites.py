@@ -91,13 +91,13 @@ def test_approximate_thresholds_and_drift_stay_close(spark, folder):
 
 
 def test_streamed_scores_match_batch_scores(spark, folder):
-    log = streams.stream_score_flights(spark, folder)
-    batch = model.score_flights(spark, folder)
+    log = streams.stream_score_flights(spark, folder, rounds=2)
+    batch = model.score_flights(spark, folder, rounds=2)
     assert log.count() == log.select("flight_id").distinct().count() == batch.count()
     sums = log.where(F.abs(F.col("proba_high") + F.col("proba_no") + F.col("proba_risk") - 1) > 1e-6)
     assert sums.count() == 0
     versions = features.current_flights(spark, folder).select("flight_id", "ingested_at")
     assert log.join(versions, "flight_id").where(F.col("logged_at") < F.col("ingested_at")).count() == 0
-    report = model.train_disruption_model(spark, folder)
+    report = model.train_disruption_model(spark, folder, rounds=2)
     labels = [r["label"] for r in report.collect()]
     assert labels[:3] == sorted(labels[:3]) and {"accuracy", "macro avg", "weighted avg"} <= set(labels)

@@ -39,16 +39,14 @@ def test_probabilities_sum_to_one_and_reload_predicts_the_same(spark, feature_ta
 
 
 def test_unseen_and_null_categories_encode_as_zeros(spark, feature_table):
-    encoder = ml.fit_encoder(feature_table)
-    odd = feature_table.limit(2).withColumn("Origin", F.when(F.col("flight_id") > 0, F.lit("NEVER_SEEN")))
-    odd = odd.withColumn("Dest", F.lit(None).cast("string"))
-    base = ml.encode_features(encoder, feature_table.limit(2)).select(vector_to_array("features").alias("v")).collect()
-    enc = ml.encode_features(encoder, odd).select(vector_to_array("features").alias("v")).collect()
-    assert len(base[0]["v"]) == len(enc[0]["v"])
-    n_numeric = 2 * len(ml.NUMERIC_FEATURES)
-    origins = feature_table.select("Origin").distinct().count()
-    origin_slot = enc[0]["v"][n_numeric:n_numeric + origins]
-    assert sum(origin_slot) == 0.0
+    with_nulls = feature_table.withColumn("Dest", F.when(F.col("flight_id") % 3 > 0, F.col("Dest")))
+    for training in (feature_table, with_nulls):
+        encoder = ml.fit_encoder(training)
+        odd = feature_table.limit(2)
+        for i, name in enumerate(ml.CATEGORICAL_FEATURES):
+            odd = odd.withColumn(name, F.lit("NEVER_SEEN" if i % 2 else None).cast("string"))
+        vectors = ml.encode_features(encoder, odd).select(vector_to_array("features").alias("v")).collect()
+        assert all(sum(map(abs, r["v"][2 * len(ml.NUMERIC_FEATURES):])) == 0.0 for r in vectors)
 
 
 def test_learns_a_planted_signal(spark):

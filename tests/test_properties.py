@@ -65,7 +65,7 @@ def test_plan_has_no_python_and_no_window_over_whole_airports(spark, small):
 
 def test_stratified_split_is_exact_and_repeatable(spark, small):
     labelled = labels.with_disruption_label(tables.current(spark, small)).select("flight_id", "disruption_risk")
-    split = model.stratified_split(labelled, seed=42, rows_per_bucket=50)
+    split = model.stratified_split(labelled, seed=42, buckets=16)
     counts = {(r[0], r[1]): r[2] for r in split.groupBy("disruption_risk", "is_test").count().collect()}
     classes = {k[0] for k in counts}
     total_test = 0
@@ -74,7 +74,7 @@ def test_stratified_split_is_exact_and_repeatable(spark, small):
         assert abs(counts.get((c, True), 0) - 0.2 * n) <= 1
         total_test += counts.get((c, True), 0)
     assert abs(total_test - 0.2 * labelled.count()) <= 3
-    again = model.stratified_split(labelled.repartition(5), seed=42, rows_per_bucket=50)
+    again = model.stratified_split(labelled.repartition(5), seed=42, buckets=16)
     assert sorted(split.where("is_test").select("flight_id").collect()) == sorted(
         again.where("is_test").select("flight_id").collect()
     )
