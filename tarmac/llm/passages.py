@@ -28,7 +28,7 @@ from tarmac.llm.words import chunks, mix, range_hashes, spread, windows, words_o
 
 MINIMISER_WORDS = 3
 #: Text per bucket: a bucket's windows are sorted in one task's memory.
-BUCKET_BYTES = 4_000_000
+BUCKET_BYTES = 3_000_000
 
 _PACKED = "bucket int, repeats boolean, docs binary, starts binary, counts binary, words binary"
 _SPANS = "doc_id long, start int, end int"
@@ -65,7 +65,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 def _pack(size: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", 500_000):
             words = words_of(batch["text"], lower=False)
             keys, at, first = windows(words, size)
             if not len(keys):
@@ -78,32 +78,32 @@ def _pack(size: int, buckets: int):
             minimiser = _smallest(grams, size - MINIMISER_WORDS + 1)[at]
             repeated = _first_documents(keys, docs) < docs
 
+            rows = []
             new = np.zeros(len(keys), bool)
             new[first[:-1][runs > 0]] = True
             starts, lengths = _runs(new, repeated)
             if len(starts):
-                yield _row(int(starts[0]) % buckets, True, docs[starts], place[starts], lengths, b"")
+                rows.append(_row(int(starts[0]) % buckets, True, docs[starts], place[starts], lengths, b""))
             new[1:] |= minimiser[1:] != minimiser[:-1]
             starts, lengths = _runs(new, ~repeated)
             bucket = (mix(minimiser[starts]) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             starts, lengths, bucket = starts[order], lengths[order], bucket[order]
             packed = (words.hashes >> np.uint64(32)).astype(np.uint32)
-            rows = np.flatnonzero(np.diff(bucket, prepend=-1))
-            for a, b in zip(rows, np.append(rows[1:], len(bucket))):
+            begins = np.flatnonzero(np.diff(bucket, prepend=-1))
+            for a, b in zip(begins, np.append(begins[1:], len(bucket))):
                 own = spread(at[starts[a:b]], lengths[a:b] + size - 1)
-                yield _row(int(bucket[a]), False, docs[starts[a:b]], place[starts[a:b]], lengths[a:b], packed[own].tobytes())
+                rows.append(_row(int(bucket[a]), False, docs[starts[a:b]], place[starts[a:b]], lengths[a:b], packed[own].tobytes()))
+            types = [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
+            names = ["bucket", "repeats", "docs", "starts", "counts", "words"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     return run
 
 
-def _row(bucket, repeats, docs, starts, counts, words) -> pa.RecordBatch:
+def _row(bucket, repeats, docs, starts, counts, words) -> tuple:
     """Document ids are stored as differences, which compress well."""
-    values = [np.diff(docs, prepend=0).tobytes(), starts.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), words]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([bucket], pa.int32()), pa.array([repeats]), *(pa.array([v], pa.binary()) for v in values)],
-        ["bucket", "repeats", "docs", "starts", "counts", "words"],
-    )
+    return bucket, repeats, np.diff(docs, prepend=0).tobytes(), starts.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), words
 
 
 def _repeated_spans(size: int):
@@ -116,13 +116,16 @@ def _repeated_spans(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in batches:
+            known = []
             for row in batch.to_pylist():
                 docs = np.cumsum(np.frombuffer(row["docs"], np.int64))
                 starts, counts = np.frombuffer(row["starts"], np.int32), np.frombuffer(row["counts"], np.int32)
                 if row["repeats"]:
-                    yield spans(docs, starts, counts)
+                    known.append((docs, starts, counts))
                 else:
                     parts.append((docs, starts, counts, np.frombuffer(row["words"], np.uint32)))
+            if known:
+                yield spans(*(np.concatenate(k) for k in zip(*known)))
         if not parts:
             return
         docs, starts, counts, words = (np.concatenate(p) for p in zip(*parts))
