@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding of whole texts.
 
 Texts are cut into units that no piece can cross (in most models a word with the
-space before it), and each distinct unit of a chunk is encoded once. Encoding is a
+space before it), and each distinct unit is encoded once and remembered, up to a
+bound on memory. Encoding is a
 lattice: the substrings of all units up to the longest piece are joined with the
 piece table by fingerprint, which gives the edges; a Viterbi fold then goes
 through the units by position, all units at once, and keeps for each position
@@ -30,6 +31,10 @@ from tarmac.llm.words import chunks, mix, range_hashes, spread
 SPACE = "▁"  # stands for a space within pieces
 _NEVER = np.int64(2**40)
 _FIRST_BITS = 20
+#: A task forgets the units that it has encoded once they have more ids than this.
+MOST_KNOWN_IDS = 2_000_000
+#: Text that is encoded at a time; the lattice takes a few hundred bytes for each character of new units.
+CHUNK_BYTES = 400_000
 
 
 def _merge(parts: list[int], pairs: dict[tuple[int, int], int], rank: np.ndarray) -> tuple[list[int], tuple[int, int] | None]:
@@ -44,6 +49,27 @@ def _merge(parts: list[int], pairs: dict[tuple[int, int], int], rank: np.ndarray
         parts = [*parts[:i], merged, *parts[i + 2 :]]
 
 
+class KnownUnits:
+    """Ids of the units encoded so far, by the fingerprint of each unit."""
+
+    def __init__(self):
+        self.keys = np.zeros(0, np.uint64)  # sorted
+        self.starts, self.counts, self.ids = np.zeros((3, 0), np.int64)
+
+    def missing(self, keys: np.ndarray) -> np.ndarray:
+        """Which of some sorted fingerprints are not known."""
+        return ~np.isin(keys, self.keys, assume_unique=True)
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Remember units whose ids lie one after the other."""
+        every = np.append(self.keys, keys)
+        order = np.argsort(every, kind="stable")
+        self.keys = every[order]
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts) - counts)[order]
+        self.counts = np.append(self.counts, counts)[order]
+        self.ids = np.append(self.ids, ids)
+
+
 @dataclass
 class PieceTable:
     """The pieces of a byte-pair model with byte fallback, as arrays for joins by fingerprint."""
@@ -185,8 +211,8 @@ class PieceTable:
             ids[ids == unknown] = self.bytes_from[np.frombuffer(b"".join(texts), np.uint8)]
         return ids, np.bincount(unit, minlength=len(lengths))
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one text after the other, and the number of ids of each."""
+    def encode(self, texts: list[str | None], known: KnownUnits) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one text after the other, and the number of ids of each; new units become known."""
         marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
         sizes = np.array([len(t) for t in marked])
         codes = _codes("".join(marked))
@@ -199,13 +225,15 @@ class PieceTable:
         cut[begins[sizes > 0]] = True
         starts = np.flatnonzero(cut)
         lengths = np.diff(np.append(starts, len(codes)))
-        _, own, which = np.unique(range_hashes(mix(codes), starts, starts + lengths), return_index=True, return_inverse=True)
-        ids, counts = self.encode_units(codes, starts[own], lengths[own])
-        before = np.append(np.cumsum(counts) - counts, len(ids))
-        per_unit = counts[which]
+        keys, own, which = np.unique(range_hashes(mix(codes), starts, starts + lengths), return_index=True, return_inverse=True)
+        new = known.missing(keys)
+        if new.any():
+            known.add(keys[new], *self.encode_units(codes, starts[own[new]], lengths[own[new]]))
+        at = np.searchsorted(known.keys, keys)[which]
+        per_unit = known.counts[at]
         totals = np.append(0, np.cumsum(per_unit))
         first = np.searchsorted(starts, np.append(begins, len(codes)))
-        return ids[spread(before[which], per_unit)], np.diff(totals[first])
+        return known.ids[spread(known.starts[at], per_unit)], np.diff(totals[first])
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The texts of id sequences that lie one after the other."""
@@ -245,8 +273,11 @@ def encode_texts(documents: DataFrame, model: str) -> DataFrame:
     schema = _replaced(documents, token_ids=T.ArrayType(T.IntegerType()), n_tokens=T.LongType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
-            ids, counts = table.value.encode(batch["text"].to_pylist())
+        known = KnownUnits()
+        for batch in chunks(batches, "text", CHUNK_BYTES):
+            if len(known.ids) > MOST_KNOWN_IDS:
+                known = KnownUnits()
+            ids, counts = table.value.encode(batch["text"].to_pylist(), known)
             offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
             yield _with(batch, schema, token_ids=lists, n_tokens=pa.array(counts, pa.int64()))
