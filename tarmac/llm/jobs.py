@@ -37,10 +37,9 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page as WARC records, read the archives back, and list the captures found in them."""
     path = scratch_path(spark, "warc")
     warc.write_archives(read(spark, data_dir, "pages"), path)
-    captures = warc.read_captures(spark, path).withColumn("page_id", F.regexp_extract("metadata.fields", r"page-id: (-?\d+)", 1).cast("long"))
-    originals = captures.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"))
-    return captures.join(originals, "refers_to", "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("original").alias("refers_to")
+    page, original = (F.regexp_extract("metadata.fields", rf"(?m)^{name}: (-?\d+)", 1).try_cast("long") for name in ("page-id", "original-page-id"))
+    return warc.read_captures(spark, path).select(
+        page.alias("page_id"), "payload_bytes", "payload_digest", "record_type", original.alias("refers_to")
     )
 
 

@@ -2,8 +2,8 @@
 
 A capture is a transaction of several records: the request, the response (or a
 revisit record, if the same payload is stored already) and metadata. Request and
-metadata name the response in their WARC-Concurrent-To header; reading joins them
-back through these identifiers and gives one nested row per capture.
+metadata name the response in their WARC-Concurrent-To header; reading brings the
+records together by these identifiers and gives one nested row per capture.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     ``pages`` has page_id (unique, not null), url and html; a null html is an
     empty payload. Of equal payloads of 1000 bytes or more, that of the largest
     page_id is stored as a response, and the others as revisits that refer to it.
+    The metadata record has the fields page-id and, for revisits, original-page-id.
     """
     url = F.regexp_replace(F.coalesce("url", F.lit("")), "[\\r\\n]+", " ")
     rows = pages.select("page_id", url.alias("url"), F.coalesce("html", F.lit("")).alias("html"))
@@ -53,6 +54,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     rows = rows.join(original, "digest", "left").withColumn("revisits", F.coalesce(F.col("original") != F.col("page_id"), F.lit(False)))
 
     response, page = _urn("response", F.col("page_id")), F.col("page_id").cast("string")
+    original_page = F.when(F.col("revisits"), F.concat(F.lit("original-page-id: "), F.col("original").cast("string"), F.lit(_END))).otherwise("")
     common = {"WARC-Target-URI": F.col("url"), "WARC-Date": "1970-01-01T00:00:00Z"}
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "), F.col("size").cast("string"), F.lit(_END * 2)
@@ -68,7 +70,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     records = F.array(
         _record({**other["request"], "Content-Type": "application/http; msgtype=request"}, F.concat(F.lit("GET "), F.col("url"), F.lit(f" HTTP/1.1{_END * 2}"))),
         _record(main, F.concat(http, F.when(F.col("revisits"), "").otherwise(F.col("html")))),
-        _record({**other["metadata"], "Content-Type": "application/warc-fields"}, F.concat(F.lit("page-id: "), page, F.lit(_END))),
+        _record({**other["metadata"], "Content-Type": "application/warc-fields"}, F.concat(F.lit("page-id: "), page, F.lit(_END), original_page)),
     )
     writer = rows.select(F.explode(records).alias("value")).write.option("lineSep", _END * 2).option("compression", "gzip")
     writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
@@ -128,18 +130,25 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     record that has the payload of a revisit), payload_digest (SHA-1 of the full
     payload as in the record's header), payload_bytes (its full size), and the
     structs request (http), response (http, payload) and metadata (fields). A
-    capture without request or metadata has null there.
+    capture without request or metadata has null there; a record that occurs
+    twice counts once.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content")
     records = files.mapInArrow(_parse, _RECORD)
-    main = records.where("type in ('response', 'revisit')").select(
-        "record_id", "uri", F.col("type").alias("record_type"), "refers_to",
-        F.regexp_replace("digest", "^sha1:", "").alias("payload_digest"),
-        F.coalesce(F.regexp_extract("http", r"(?i)\ncontent-length: *(\d+)", 1).try_cast("long"), F.octet_length("payload").cast("long")).alias("payload_bytes"),
-        F.struct("http", "payload").alias("response"),
-    )
-    beside = records.where("type in ('request', 'metadata')").groupBy(F.col("concurrent_to").alias("record_id")).agg(
-        F.max(F.when(F.col("type") == "request", F.struct("http"))).alias("request"),
-        F.max(F.when(F.col("type") == "metadata", F.struct(F.decode("payload", "UTF-8").alias("fields")))).alias("metadata"),
-    )
-    return main.join(beside, "record_id", "left")
+    size = F.coalesce(F.regexp_extract("http", r"(?i)\ncontent-length: *(\d+)", 1).try_cast("long"), F.octet_length("payload").cast("long"))
+    records = records.withColumn("size", size).withColumn("capture", F.coalesce("concurrent_to", "record_id"))
+
+    def part(value: Column, *types: str) -> Column:
+        return F.first(F.when(F.col("type").isin(*types), value), ignorenulls=True)
+
+    main = ("response", "revisit")
+    return records.groupBy(F.col("capture").alias("record_id")).agg(
+        part(F.col("uri"), *main).alias("uri"),
+        part(F.col("type"), *main).alias("record_type"),
+        part(F.col("refers_to"), *main).alias("refers_to"),
+        part(F.regexp_replace("digest", "^sha1:", ""), *main).alias("payload_digest"),
+        part(F.col("size"), *main).alias("payload_bytes"),
+        part(F.struct("http", "payload"), *main).alias("response"),
+        part(F.struct("http"), "request").alias("request"),
+        part(F.struct(F.decode("payload", "UTF-8").alias("fields")), "metadata").alias("metadata"),
+    ).where("record_type is not null")
