@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tarmac.llm.tables import stored
 from tarmac.llm.training import descend, logistic, training_sample
 from tarmac.llm.words import LOWER, chunks, mix, range_hashes, text_bytes
 
@@ -58,19 +59,25 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = 5, fold: int = 0) -> tuple[np.ndarray, float]:
     """Weight of each n-gram bucket, and the intercept."""
     sample = training_sample(documents, labels, label, folds, fold, TRAINING_ROWS)
-    rows = sample.mapInArrow(_features, "label int, buckets binary").toArrow()
-    y = rows["label"].to_numpy().astype(float)
-    lists = [np.frombuffer(b.as_py(), np.int32) for b in rows["buckets"]]
+    # All n-grams of the sample don't fit the driver's memory: they are read twice, a partition at a time.
+    rows = stored(sample.mapInArrow(_features, "label int, buckets binary"), "training-ngrams")
     size = 1 << BUCKET_BITS
-    if not 0 < y.sum() < len(y):  # nothing to tell apart
-        return np.zeros(size, np.float32), 4.0 if len(y) and y.all() else -4.0
     yes, no = np.zeros(size, np.int32), np.zeros(size, np.int32)
-    for toxic, buckets in zip(y, lists):
-        (yes if toxic else no)[buckets] += 1
-    ratio = np.log((yes + 1) / (y.sum() + 2)) - np.log((no + 1) / (len(y) - y.sum() + 2))
+    labelled = [0, 0]
+    for row in rows.toLocalIterator():
+        (yes if row["label"] else no)[np.frombuffer(row["buckets"], np.int32)] += 1
+        labelled[row["label"]] += 1
+    if not all(labelled):  # nothing to tell apart
+        return np.zeros(size, np.float32), 4.0 if labelled[1] else -4.0
+    ratio = np.log((yes + 1) / (labelled[1] + 2)) - np.log((no + 1) / (labelled[0] + 2))
     used = (np.abs(ratio) >= LEAST_RATIO) & (yes + no >= LEAST_TEXTS)
-    number = np.cumsum(used) - 1
-    lists = [number[b[used[b]]] for b in lists]
+    number = np.cumsum(used, dtype=np.int32) - 1
+    y, lists = [], []
+    for row in rows.toLocalIterator():
+        buckets = np.frombuffer(row["buckets"], np.int32)
+        y.append(float(row["label"]))
+        lists.append(number[buckets[used[buckets]]])
+    y = np.array(y)
     owner, feature, scale = np.repeat(np.arange(len(y)), [len(b) for b in lists]), np.concatenate(lists), ratio[used]
 
     def gradient(w: np.ndarray) -> np.ndarray:
