@@ -8,6 +8,7 @@ records together by these identifiers and gives one nested row per capture.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,7 +22,8 @@ LEAST_SHARED_BYTES = 1000
 RECORDS_PER_FILE = 3000
 
 _END = "\r\n"
-_RECORD = "record_id string, type string, concurrent_to string, refers_to string, uri string, digest string, headers map<string,string>, http string, payload binary"
+_CONTENT_LENGTH = re.compile(r"\ncontent-length: *(\d{1,18})\b", re.I)
+_RECORD = "record_id string, type string, concurrent_to string, refers_to string, uri string, digest string, headers map<string,string>, http string, payload binary, size long, fields string"
 
 
 def _urn(kind: str, page: Column) -> Column:
@@ -99,9 +101,9 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["record_id", "type", "concurrent_to", "refers_to", "uri", "digest", "headers", "http", "payload"]
-    fields = ["warc-record-id", "warc-type", "warc-concurrent-to", "warc-refers-to", "warc-target-uri", "warc-payload-digest"]
-    types = [*[pa.string()] * 6, pa.map_(pa.string(), pa.string()), pa.string(), pa.binary()]
+    names = ["record_id", "type", "concurrent_to", "refers_to", "uri", "digest", "headers", "http", "payload", "size", "fields"]
+    named = ["warc-record-id", "warc-type", "warc-concurrent-to", "warc-refers-to", "warc-target-uri", "warc-payload-digest"]
+    types = [*[pa.string()] * 6, pa.map_(pa.string(), pa.string()), pa.string(), pa.binary(), pa.int64(), pa.string()]
 
     def batch_of(rows: list) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
@@ -110,11 +112,14 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in batch["content"]:
             rows, size = [], 0
             for headers, block in parse_records(_inflated(content.as_py())):
-                http, payload = "", block
+                http, payload, full, fields = "", block, None, None
                 if headers.get("content-type", "").startswith("application/http"):
                     head, _, payload = block.partition(b"\r\n\r\n")
                     http = head.decode("utf-8", "replace")
-                rows.append([*(headers.get(f) for f in fields), list(headers.items()), http, payload])
+                    full = _CONTENT_LENGTH.search(http)  # a revisit has the length of the payload that it leaves out
+                elif headers.get("content-type", "").startswith("application/warc-fields"):
+                    fields = block.decode("utf-8", "replace")
+                rows.append([*(headers.get(n) for n in named), list(headers.items()), http, payload, int(full[1]) if full else len(payload), fields])
                 size += len(block)
                 if size > 4_000_000:
                     yield batch_of(rows)
@@ -135,14 +140,12 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content")
     records = files.mapInArrow(_parse, _RECORD)
-    size = F.coalesce(F.regexp_extract("http", r"(?i)\ncontent-length: *(\d+)", 1).try_cast("long"), F.octet_length("payload").cast("long"))
-    records = records.withColumn("size", size).withColumn("capture", F.coalesce("concurrent_to", "record_id"))
 
     def part(value: Column, *types: str) -> Column:
         return F.first(F.when(F.col("type").isin(*types), value), ignorenulls=True)
 
     main = ("response", "revisit")
-    return records.groupBy(F.col("capture").alias("record_id")).agg(
+    return records.groupBy(F.coalesce("concurrent_to", "record_id").alias("record_id")).agg(
         part(F.col("uri"), *main).alias("uri"),
         part(F.col("type"), *main).alias("record_type"),
         part(F.col("refers_to"), *main).alias("refers_to"),
@@ -150,5 +153,5 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
         part(F.col("size"), *main).alias("payload_bytes"),
         part(F.struct("http", "payload"), *main).alias("response"),
         part(F.struct("http"), "request").alias("request"),
-        part(F.struct(F.decode("payload", "UTF-8").alias("fields")), "metadata").alias("metadata"),
+        part(F.struct("fields"), "metadata").alias("metadata"),
     ).where("record_type is not null")
