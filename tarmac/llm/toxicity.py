@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tarmac.llm.tables import stored
 from tarmac.llm.training import descend, logistic, training_sample
@@ -24,6 +25,8 @@ BUCKET_BITS = 22
 TRAINING_ROWS = 8_000
 #: An n-gram is used from this log-count ratio and this number of training texts on.
 LEAST_RATIO, LEAST_TEXTS = 1.0, 8
+#: Tasks that share the training texts, and rows of n-gram counts that a task hands on at once.
+SAMPLE_PARTITIONS, ROWS_OF_COUNTS = 16, 100_000
 
 
 def ngram_buckets(texts: pa.Array, used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -48,37 +51,53 @@ def ngram_buckets(texts: pa.Array, used: np.ndarray | None = None) -> tuple[np.n
     return keys >> BUCKET_BITS, keys & ((1 << BUCKET_BITS) - 1)
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of each label have each n-gram bucket; the bucket after the last counts the texts."""
+    size = 1 << BUCKET_BITS
+    counts = np.zeros((2, size + 1), np.int64)
     for batch in chunks(batches, "text"):
+        label = batch["label"].to_numpy()
         owner, bucket = ngram_buckets(batch["text"])
-        ends = np.searchsorted(owner, np.arange(len(batch["text"]) + 1))
-        buckets = [bucket[a:b].astype(np.int32).tobytes() for a, b in zip(ends[:-1], ends[1:])]
-        yield pa.RecordBatch.from_arrays([batch["label"], pa.array(buckets, pa.binary())], ["label", "buckets"])
+        for value in (0, 1):
+            np.add.at(counts[value], bucket[label[owner] == value], 1)
+            counts[value, size] += np.count_nonzero(label == value)
+    found = np.flatnonzero(counts.any(axis=0))
+    for at in range(0, len(found), ROWS_OF_COUNTS):
+        some = found[at : at + ROWS_OF_COUNTS]
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[0, some]), pa.array(counts[1, some])], ["bucket", "no", "yes"])
 
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = 5, fold: int = 0) -> tuple[np.ndarray, float]:
     """Weight of each n-gram bucket, and the intercept."""
     sample = training_sample(documents, labels, label, folds, fold, TRAINING_ROWS)
-    # All n-grams of the sample don't fit the driver's memory: they are read twice, a partition at a time.
-    rows = stored(sample.mapInArrow(_features, "label int, buckets binary"), "training-ngrams")
+    sample = stored(sample.repartition(SAMPLE_PARTITIONS), "toxicity-sample")  # bounded by the number of rows
     size = 1 << BUCKET_BITS
-    yes, no = np.zeros(size, np.int32), np.zeros(size, np.int32)
-    labelled = [0, 0]
-    for row in rows.toLocalIterator():
-        (yes if row["label"] else no)[np.frombuffer(row["buckets"], np.int32)] += 1
-        labelled[row["label"]] += 1
-    if not all(labelled):  # nothing to tell apart
-        return np.zeros(size, np.float32), 4.0 if labelled[1] else -4.0
-    ratio = np.log((yes + 1) / (labelled[1] + 2)) - np.log((no + 1) / (labelled[0] + 2))
-    used = (np.abs(ratio) >= LEAST_RATIO) & (yes + no >= LEAST_TEXTS)
-    number = np.cumsum(used, dtype=np.int32) - 1
-    y, lists = [], []
-    for row in rows.toLocalIterator():
-        buckets = np.frombuffer(row["buckets"], np.int32)
-        y.append(float(row["label"]))
-        lists.append(number[buckets[used[buckets]]])
-    y = np.array(y)
-    owner, feature, scale = np.repeat(np.arange(len(y)), [len(b) for b in lists]), np.concatenate(lists), ratio[used]
+    counts = sample.mapInArrow(_count, "bucket long, no long, yes long").groupBy("bucket").agg(F.sum("no").alias("no"), F.sum("yes").alias("yes"))
+    counts = counts.where((F.col("no") + F.col("yes") >= LEAST_TEXTS) | (F.col("bucket") == size)).toArrow()
+    bucket, no, yes = (counts[name].to_numpy() for name in ("bucket", "no", "yes"))
+    texts = bucket == size
+    all_no, all_yes = int(no[texts].sum()), int(yes[texts].sum())
+    if not all_no or not all_yes:  # nothing to tell apart
+        return np.zeros(size, np.float32), 4.0 if all_yes else -4.0
+    ratio = np.log((yes + 1) / (all_yes + 2)) - np.log((no + 1) / (all_no + 2))
+    telling = (np.abs(ratio) >= LEAST_RATIO) & ~texts
+    bucket, scale = bucket[telling], ratio[telling]
+    number = np.full(size, -1, np.int32)
+    number[bucket] = np.arange(len(bucket))
+    numbers = documents.sparkSession.sparkContext.broadcast(number)  # one number per bucket, whatever the data
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = numbers.value >= 0
+        for batch in chunks(batches, "text"):
+            owner, found = ngram_buckets(batch["text"], used)
+            ends = np.searchsorted(owner, np.arange(batch.num_rows + 1))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers.value[found]))
+            yield pa.RecordBatch.from_arrays([batch["label"], lists], ["label", "features"])
+
+    rows = sample.mapInArrow(features, "label int, features array<int>").toArrow().combine_chunks()
+    y = rows["label"].to_numpy().astype(float)
+    lists = rows["features"].combine_chunks()
+    owner, feature = np.repeat(np.arange(len(y)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
 
     def gradient(w: np.ndarray) -> np.ndarray:
         error = logistic(np.bincount(owner, (w[:-1] * scale)[feature], len(y)) + w[-1]) - y
@@ -87,7 +106,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", folds: in
 
     fitted = descend(gradient, len(scale) + 1, steps=80, rate=0.05)
     weights = np.zeros(size, np.float32)
-    weights[used] = fitted[:-1] * scale
+    weights[bucket] = fitted[:-1] * scale
     return weights, float(fitted[-1])
 
 
