@@ -54,13 +54,12 @@ def ngram_buckets(texts: pa.Array, used: np.ndarray | None = None) -> tuple[np.n
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts of each label have each n-gram bucket; the bucket after the last counts the texts."""
     size = 1 << BUCKET_BITS
-    counts = np.zeros((2, size + 1), np.int64)
+    counts = np.zeros((2, size + 1), np.int32)
     for batch in chunks(batches, "text"):
         label = batch["label"].to_numpy()
         owner, bucket = ngram_buckets(batch["text"])
-        for value in (0, 1):
-            np.add.at(counts[value], bucket[label[owner] == value], 1)
-            counts[value, size] += np.count_nonzero(label == value)
+        np.add.at(counts.reshape(-1), bucket + label[owner] * np.int64(size + 1), 1)
+        counts[:, size] += np.bincount(label, minlength=2).astype(np.int32)
     found = np.flatnonzero(counts.any(axis=0))
     for at in range(0, len(found), ROWS_OF_COUNTS):
         some = found[at : at + ROWS_OF_COUNTS]
@@ -72,7 +71,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", folds: in
     sample = training_sample(documents, labels, label, folds, fold, TRAINING_ROWS)
     sample = stored(sample.repartition(SAMPLE_PARTITIONS), "toxicity-sample")  # bounded by the number of rows
     size = 1 << BUCKET_BITS
-    counts = sample.mapInArrow(_count, "bucket long, no long, yes long").groupBy("bucket").agg(F.sum("no").alias("no"), F.sum("yes").alias("yes"))
+    counts = sample.mapInArrow(_count, "bucket long, no int, yes int").groupBy("bucket").agg(F.sum("no").alias("no"), F.sum("yes").alias("yes"))
     counts = counts.where((F.col("no") + F.col("yes") >= LEAST_TEXTS) | (F.col("bucket") == size)).toArrow()
     bucket, no, yes = (counts[name].to_numpy() for name in ("bucket", "no", "yes"))
     texts = bucket == size
