@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.jobs import tables
 from tarmac.jobs import weather as weather_jobs
+from tarmac.jobs.reports import weather_scored
 from tarmac.operators import actions
 from tarmac.operators.joins import attach
 from tarmac.operators.weather import latest_weather_by_airport
@@ -21,13 +22,15 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_predictions(read_prediction_log(spark, table_path(data_dir, "risk_predictions")))
 
 
-def scored_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_flights(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
     """Each logged prediction with the features of its current flight; logs without one are left out.
 
     Both sides grow with the data, so this is a shuffle join on flight_id;
     adaptive execution splits a flight that is logged unusually often.
+    ``features`` are all features unless given.
     """
-    features = plan.enriched_flights(tables.current(spark, data_dir))
+    if features is None:
+        features = plan.enriched_flights(tables.current(spark, data_dir))
     log = predictions(spark, data_dir).select("log_id", "flight_id", "y_pred", "proba_high", "proba_no", "proba_risk")
     return log.join(features, "flight_id", "inner")
 
@@ -39,7 +42,13 @@ def recommend_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert level and congestion and weather advisories for each logged prediction."""
-    return actions.flight_alerts(scored_flights(spark, data_dir))
+    features = weather_scored(spark, data_dir, traffic=True).select("flight_id", "airport_congestion_score", "wx_risk_score")
+    return actions.flight_alerts(scored_flights(spark, data_dir, features))
+
+
+def action_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable advice for each logged prediction with a current flight: a text for every recommended action."""
+    return actions.action_advice(scored_flights(spark, data_dir))
 
 
 def prediction_context(spark: SparkSession, data_dir: str) -> DataFrame:

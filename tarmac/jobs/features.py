@@ -9,7 +9,7 @@ from tarmac.jobs import tables
 from tarmac.operators import features as fx
 from tarmac.operators import labels
 from tarmac.operators import reports
-from tarmac.operators.joins import attach, bounded
+from tarmac.operators.joins import attach, bounded, released
 from tarmac.plans import features as plan
 from tarmac.session import scratch_path
 from tarmac.sources import flights as src
@@ -110,6 +110,15 @@ def congestion_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.with_congestion_score(fx.with_taxiin_excess(f))
 
 
+def labelled_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Congestion score and both labels of each flight, with its origin and departure hour."""
+    f = labels.with_disruption_label(congestion_inputs(spark, data_dir))
+    # The thresholds read the scores several times.
+    columns = ("flight_id", "Origin", "DepHour", "Cancelled", "Diverted", "NASDelay", "congestion_score", "disruption_risk")
+    f = plan.stored(f.select(*columns), "congestion-scores")
+    return labels.with_congestion_label(f)
+
+
 def congestion_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxi-in excess and the combined congestion score of each flight."""
     return congestion_inputs(spark, data_dir).select("flight_id", "taxiin_excess", "congestion_score")
@@ -122,7 +131,7 @@ def disruption_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """PROBABLE, RISK or NO congestion of each flight against its origin's 60th and 85th percentiles."""
-    return labels.with_congestion_label(congestion_inputs(spark, data_dir)).select("flight_id", "congestion_risk")
+    return labelled_congestion(spark, data_dir).select("flight_id", "congestion_risk")
 
 
 def approx_congestion_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,16 +148,17 @@ def congestion_proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature table of every current flight, stored partitioned by origin and read back."""
-    features = plan.build_features(tables.current(spark, data_dir))
     out = scratch_path(spark, "features")
-    plan.write_features(features, out)
+    with released():
+        plan.write_features(plan.build_features(tables.current(spark, data_dir)), out)
     return plan.read_features(spark, out)
 
 
 def tail_rotation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per aircraft: flights, short turnarounds, late-inbound departures and median turnaround."""
     f = fx.with_rotation(tables.prepared(spark, data_dir))
-    return reports.tail_rotation_summary(f)
+    f = f.select("TailNum", "short_turnaround_flag", "late_inbound_flag", "turnaround_prev")
+    return reports.tail_rotation_summary(plan.stored(f, "rotations"))
 
 
 def carrier_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,12 +166,6 @@ def carrier_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.carrier_route_delays(tables.prepared(spark, data_dir))
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feature and label of every current flight, unstored, for the report jobs."""
-    return plan.enriched_flights(tables.current(spark, data_dir))
-
-
-
 def origin_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per origin: the congestion thresholds, imputation medians and scaling ranges behind its features.
 

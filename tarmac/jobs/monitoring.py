@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.jobs import tables
 from tarmac.operators import drift, metrics
+from tarmac.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from tarmac.operators.joins import released
+from tarmac.plans import features as plan
 from tarmac.session import configure, table_path
 from tarmac.sources.predictions import read_prediction_log
 
@@ -35,6 +39,22 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_report_sided(_split(spark, data_dir))
 
 
+def feature_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of every model input, months 2-12 against month 1.
+
+    Each side's features come from its own flights alone, as they would if the
+    feature table had been built for that period. Flights without an origin are left out.
+    """
+    flights = plan.stored(_split(spark, data_dir).where("Origin is not null"), "split-flights")
+    with released():
+        ref, cur = (
+            plan.model_features(flights.where(F.col(drift.SIDE) == side).drop(drift.SIDE)).withColumn(drift.SIDE, F.lit(side))
+            for side in (drift.REF, drift.CUR)
+        )
+        rows = plan.stored(ref.unionByName(cur), "drift-features")
+    return drift.drift_report_sided(rows, NUMERIC_FEATURES, CATEGORICAL_FEATURES, stored=True)
+
+
 def drift_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric drift of each origin airport's own flights."""
     return drift.numeric_drift_sided(_split(spark, data_dir), by=["Origin"])

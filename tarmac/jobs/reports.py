@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.jobs import tables
 from tarmac.jobs import weather as weather_jobs
-from tarmac.jobs.features import congestion_inputs
+from tarmac.jobs.features import congestion_inputs, labelled_congestion
 from tarmac.jobs.monitoring import evaluable_log
 from tarmac.operators import drift
 from tarmac.operators import features as fx
@@ -29,7 +29,7 @@ def _labelled(spark: SparkSession, data_dir: str, stored: bool = False) -> DataF
     return with_disruption_label(source(spark, data_dir))
 
 
-def _weather_scored(spark: SparkSession, data_dir: str, traffic: bool = False) -> DataFrame:
+def weather_scored(spark: SparkSession, data_dir: str, traffic: bool = False) -> DataFrame:
     """Labelled flights with the weather history score (and the hourly traffic, when asked)."""
     base = tables.stored_prepared(spark, data_dir)
     names = ("routes", "season", "traffic") if traffic else ("routes", "season")
@@ -61,7 +61,7 @@ def delay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of each class of both labels."""
-    return reports.label_distribution(plan.enriched_flights(tables.current(spark, data_dir)))
+    return reports.label_distribution(labelled_congestion(spark, data_dir))
 
 
 def monthly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def hourly_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_high_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of flights whose weather risk score exceeds 0.6."""
-    return reports.weather_high_share(_weather_scored(spark, data_dir))
+    return reports.weather_high_share(weather_scored(spark, data_dir))
 
 
 def operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,13 +110,13 @@ def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-
-    return congestion_inputs(spark, data_dir)
+    """The six congestion columns, stored because moments and quartiles read them in turn."""
+    return plan.stored(congestion_inputs(spark, data_dir).select(*reports.CONGESTION_COLUMNS), "congestion-columns")
 
 
 def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty equal-width bins of the weather risk score and the airport congestion score."""
-    return reports.feature_histogram(_weather_scored(spark, data_dir, traffic=True))
+    return reports.feature_histogram(weather_scored(spark, data_dir, traffic=True))
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,12 +164,12 @@ def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_delay_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A repeatable sample of 500 flights for the weather-versus-delay scatter view."""
-    return reports.weather_delay_sample(_weather_scored(spark, data_dir), seed=seed)
+    return reports.weather_delay_sample(weather_scored(spark, data_dir), seed=seed)
 
 
 def operational_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airline ranking, risky routes, risky hours and weather share as one long table."""
-    return insights_table(insight_tables(_weather_scored(spark, data_dir)))
+    return insights_table(insight_tables(weather_scored(spark, data_dir)))
 
 
 def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every table of the run is stored; the result is their long form.
     """
-    flights = _weather_scored(spark, data_dir)
+    flights = weather_scored(spark, data_dir)
     flights = plan.stored(flights, "monitoring-flights")
     out = scratch_path(spark, "monitoring-report")
     tables_ = monitoring_tables(drift.month_split(flights), evaluable_log(spark, data_dir), flights)
@@ -215,7 +215,7 @@ def late_inbound_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each airport saturates: congestion score and labels per departure hour."""
-    return reports.congestion_by_hour(plan.enriched_flights(tables.current(spark, data_dir)))
+    return reports.congestion_by_hour(labelled_congestion(spark, data_dir))
 
 
 def weather_at_departure_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

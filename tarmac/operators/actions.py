@@ -34,9 +34,8 @@ ACTION_CODES = (
     "ROUTINE",
 )
 
-# What each action asks the duty team to do.
+# What each action but the summary asks the duty team to do.
 ACTION_ADVICE = {
-    "SUMMARY": "Predicted disruption and congestion with class probabilities.",
     "FLOW_RESEQUENCE": "Congestion probable: spread out nearby movements and resequence departures.",
     "FLOW_GATES": "Congestion risk: review gate and stand plans.",
     "ROTATION": "Tight rotation: consider swapping aircraft or crew, or adding ground time.",
@@ -87,6 +86,28 @@ def recommend_actions(scored: DataFrame, settings: Settings = DEFAULT, congestio
     )
 
 
+def action_advice(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per prediction: its ordered action codes and a text for each, for people to read.
+
+    The summary's text names the predicted class, the congestion and the class
+    probabilities; a missing class is unknown, a missing probability 0.
+    """
+    congestion = congestion_proxy(settings)
+
+    def words(c: Column) -> Column:
+        return F.coalesce(F.lower(F.replace(c, F.lit("_"), F.lit(" "))), F.lit("unknown"))
+
+    probabilities = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in ("proba_no", "proba_risk", "proba_high")]
+    summary = F.format_string(
+        "Predicted class: %s; congestion: %s; probabilities NO=%.2f, RISK=%.2f, HIGH=%.2f",
+        words(F.col("y_pred")), words(congestion), *probabilities,
+    )
+    texts = F.create_map(*[F.lit(x) for pair in ACTION_ADVICE.items() for x in pair])
+    listed = scored.select("log_id", "flight_id", action_list(F.col("y_pred"), congestion, settings).alias("actions"), summary.alias("_summary"))
+    advice = F.transform("actions", lambda a: F.coalesce(F.try_element_at(texts, a), F.col("_summary")))
+    return listed.select("log_id", "flight_id", "actions", advice.alias("advice"))
+
+
 def flight_alerts(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Alert level from the predicted class, plus congestion and weather advisories."""
     t = settings.thresholds

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import clean_double
+from tarmac.operators.quantiles import exact_quantiles
 
 SIDE = "_side"
 REF, CUR = "ref", "cur"
@@ -45,10 +46,12 @@ def _quantiles(x: Column, approximate: bool, accuracy: int) -> Column:
 
 
 def numeric_drift_sided(rows: DataFrame, features: Sequence[str] = DRIFT_NUMERIC, by: Sequence[str] = (),
-                        approximate: bool = False, accuracy: int = 10000) -> DataFrame:
+                        approximate: bool = False, accuracy: int = 10000, stored: bool = False) -> DataFrame:
     """Means, sample deviations and mean absolute decile gap of each feature, current minus baseline.
 
-    All statistics of a feature are null when either side has no value.
+    All statistics of a feature are null when either side has no value. For a
+    ``stored`` table, cheap to read again, exact deciles are found in bounded
+    memory, however many distinct values a feature has.
     """
     features = [f for f in features if f in rows.columns]
     keys = [*by, SIDE]
@@ -59,7 +62,7 @@ def numeric_drift_sided(rows: DataFrame, features: Sequence[str] = DRIFT_NUMERIC
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"m{i}"),
             F.stddev_samp(x).alias(f"s{i}"),
-            _quantiles(x, approximate, accuracy).alias(f"q{i}"),
+            (F.lit(None) if stored else _quantiles(x, approximate, accuracy)).alias(f"q{i}"),
         ]
     per_side = rows.groupBy(*keys).agg(*aggs)
     long = per_side.select(
@@ -80,6 +83,11 @@ def numeric_drift_sided(rows: DataFrame, features: Sequence[str] = DRIFT_NUMERIC
         ),
     )
 
+    if stored:
+        values = F.array(*[F.struct(F.lit(f).alias("feature"), clean_double(f).alias("x")) for f in features])
+        deciles = exact_quantiles(rows.select(*keys, F.inline(values)), [*keys, "feature"], "x", DECILES)
+        long = long.drop("q").join(deciles.drop("n"), [*keys, "feature"], "left")
+
     def side(name: str, c: str) -> Column:
         return F.max(F.when(F.col(SIDE) == name, F.col(c)))
 
@@ -192,9 +200,9 @@ def category_shares(rows: DataFrame, features: Sequence[str] = DRIFT_CATEGORICAL
 
 
 def drift_report_sided(rows: DataFrame, numeric: Sequence[str] = DRIFT_NUMERIC,
-                       categorical: Sequence[str] = DRIFT_CATEGORICAL) -> DataFrame:
+                       categorical: Sequence[str] = DRIFT_CATEGORICAL, stored: bool = False) -> DataFrame:
     """Numeric and categorical drift in one table with a ``kind`` column."""
-    num = numeric_drift_sided(rows, numeric).select(
+    num = numeric_drift_sided(rows, numeric, stored=stored).select(
         F.lit("numeric").alias("kind"), *NUMERIC_DRIFT_COLUMNS, F.lit(None).cast("double").alias("l1_dist")
     )
     cat = categorical_drift_sided(rows, categorical).select(

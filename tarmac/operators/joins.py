@@ -5,12 +5,16 @@ the flights it describes. Broadcasting it avoids shuffling the flights at
 all, but only a table whose size has been checked may be broadcast: the
 statistic is cached, counted, and broadcast when it stays under the bound;
 otherwise the join is left to the planner (a shuffle join, split on skew by
-adaptive execution). Several statistics are counted together in one job.
+adaptive execution). Several statistics are counted together in one job and
+share one bound, smallest first. Work that ends with a stored table runs in
+:func:`released`, which frees the cached statistics afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -20,6 +24,28 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 MAX_ROWS_SETTING = "tarmac.broadcast.maxRows"
 
+_held: ContextVar[list[DataFrame] | None] = ContextVar("held", default=None)
+
+
+@contextmanager
+def released() -> Iterator[None]:
+    """Free the statistics that the enclosed work caches; its results must be stored by then."""
+    before = _held.set([])
+    try:
+        yield
+    finally:
+        for df in _held.get():
+            df.unpersist()
+        _held.reset(before)
+
+
+def cached(df: DataFrame) -> DataFrame:
+    """Cache a statistics table, until the enclosing :func:`released` ends."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _held.get() is not None:
+        _held.get().append(df)
+    return df
+
 
 def max_broadcast_rows(df: DataFrame) -> int:
     try:
@@ -35,13 +61,18 @@ def bounded_all(tables: Mapping[str, DataFrame], max_rows: int | None = None) ->
         return {}
     first = next(iter(tables.values()))
     limit = max_rows if max_rows is not None else max_broadcast_rows(first)
-    cached = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
+    tables = {name: cached(df) for name, df in tables.items()}
     counts = reduce(
         lambda a, b: a.unionByName(b),
-        [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, df in cached.items()],
+        [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, df in tables.items()],
     )
     sizes = {row["name"]: row["n"] for row in counts.collect()}
-    return {name: (F.broadcast(df) if sizes[name] <= limit else df) for name, df in cached.items()}
+    total, small = 0, set()
+    for name in sorted(sizes, key=sizes.get):
+        total += sizes[name]
+        if total <= limit:
+            small.add(name)
+    return {name: (F.broadcast(df) if name in small else df) for name, df in tables.items()}
 
 
 def bounded(stats: DataFrame, max_rows: int | None = None) -> DataFrame:

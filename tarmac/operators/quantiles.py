@@ -18,11 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import bounded, max_broadcast_rows
+from tarmac.operators.joins import bounded, cached, max_broadcast_rows
 
 DEFAULT_BUCKETS = 1 << 14
 # Largest number of distinct values one group may hold for the single-pass ``percentile``.
@@ -51,7 +50,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str | Column, q
         F.approx_count_distinct("_v", 0.05).alias("_d"),
     )
     # One job sizes the groups: how many there are and the most distinct values any of them holds.
-    sizes = sizes.persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = cached(sizes)
     info = sizes.agg(F.count(F.lit(1)).alias("groups"), F.max("_d").alias("widest")).collect()[0]
     ranges = F.broadcast(sizes) if info["groups"] <= max_broadcast_rows(sizes) else sizes
     if (info["widest"] or 0) <= max_distinct:

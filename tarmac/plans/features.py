@@ -87,15 +87,19 @@ def origin_statistics(joined: DataFrame) -> DataFrame:
     return fx.origin_medians_and_ranges(joined, fx.RELIABILITY_COLUMNS, fx.RELIABILITY_COLUMNS + fx.CONGESTION_SCALED)
 
 
-def scored_features(joined: DataFrame, origin: DataFrame, settings: Settings = DEFAULT,
-                    thresholds: DataFrame | None = None) -> DataFrame:
-    """Reliability, weather and congestion scores and both labels, from size-checked per-origin tables."""
+def with_scores(joined: DataFrame, origin: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Reliability, weather and congestion scores, from a size-checked per-origin table."""
     f = attach(joined, origin, ["Origin"], checked=True)
     f = fx.with_delay_risk_index(f, settings, stats=origin)
     f = fx.with_weather_history(f, settings)
     f = fx.with_congestion_score(f, settings, stats=origin)
-    f = f.drop(*[c for c in f.columns if c.startswith(("_med_", "_min_", "_max_"))])
-    f = with_disruption_label(f, settings)
+    return f.drop(*[c for c in f.columns if c.startswith(("_med_", "_min_", "_max_"))])
+
+
+def scored_features(joined: DataFrame, origin: DataFrame, settings: Settings = DEFAULT,
+                    thresholds: DataFrame | None = None) -> DataFrame:
+    """All scores and both labels, from size-checked per-origin tables."""
+    f = with_disruption_label(with_scores(joined, origin, settings), settings)
     if thresholds is None:
         thresholds = bounded(congestion_thresholds(f, settings))
     return with_congestion_label(f, settings, thresholds=thresholds, checked=True)
@@ -108,6 +112,12 @@ def enriched_flights(current: DataFrame, settings: Settings = DEFAULT, materiali
     return scored_features(f, bounded(origin_statistics(f)), settings)
 
 
+def model_features(prepared: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The model's inputs for stored prepared flights, from the statistics of these flights alone."""
+    f = stored(joined_features(prepared, group_statistics(prepared, settings), settings), "flight-features")
+    return with_scores(f, bounded(origin_statistics(f)), settings).select(*fx.NUMERIC_FEATURES, *fx.CATEGORICAL_FEATURES)
+
+
 REFERENCE_TABLES = ("routes", "taxi", "carrier", "season", "hours", "dest_hours", "hour_extremes", "origin", "thresholds")
 
 
@@ -176,11 +186,11 @@ def build_features(current: DataFrame, settings: Settings = DEFAULT, materialize
 def write_features(features: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
     """Overwrite the stored feature table, partitioned by origin airport for partition pruning.
 
-    No repartition by origin: a hub airport would land in one task. Each task
-    writes its own rows, sorted so it keeps one file open at a time.
+    Rows are brought together by origin, so that an airport has few files;
+    adaptive execution splits a hub airport over several tasks.
     """
     (
-        features.sortWithinPartitions("Origin")
+        features.hint("rebalance", F.col("Origin"))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("Origin")
