@@ -22,7 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that an earlier line repeats, and documents that consist of such lines only."""
-    cut = line_dedup.remove_repeated_lines(docs).where("lines_removed = 0 or trim(text) <> ''")
+    cut = line_dedup.remove_repeated_lines(docs).where(r"lines_removed = 0 or text rlike '\\S'")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -10,6 +10,9 @@ variant common to many lines costs one pair for each.
 Most lines have no near copy. Before variants are made, lines are compared by
 halves: one edit leaves the first or the last half of a line as it is, so a line
 none of whose halves occurs in another line is settled.
+
+Short lines are compared for exact copies only. With one word of a few changed, they
+mostly say something else, and any two lines of one word would count as near copies.
 """
 
 from __future__ import annotations
@@ -25,8 +28,8 @@ from pyspark.sql import types as T
 from tarmac.llm.tables import small, stored
 from tarmac.llm.words import Words, chunks, mix, range_hashes, without_one, words_of
 
-#: Shorter lines, such as headings, table cells and braces, are left alone.
-LEAST_WORDS = 8
+#: Shorter lines have no near copies, only exact ones.
+LEAST_NEAR_WORDS = 8
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
@@ -38,13 +41,16 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fingerprints of every line that counts, and of its halves."""
+    """Fingerprints of every line with words, and of the halves of those that may have near copies."""
     for batch in chunks(batches, "text"):
         owner, number, words = _lines(batch["text"])
         size = np.diff(words.first)
-        kept = np.flatnonzero(size >= LEAST_WORDS)
+        kept = np.flatnonzero(size)
         start, size = words.first[:-1][kept], size[kept]
         whole = range_hashes(words.hashes, start, start + size)
+        long = size >= LEAST_NEAR_WORDS
+        ends = np.append(0, 4 * np.cumsum(long)).astype(np.int32)
+        start, size = start[long], size[long]
         halves = []
         for shorter in (size, size - 1):  # as the shorter and as the longer line of a pair
             half, salt = shorter // 2, mix(shorter.astype(np.uint64))
@@ -52,7 +58,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             halves.append(mix(range_hashes(words.hashes, start + size - (shorter - half), start + size)) ^ salt)
         doc = batch["doc_id"].to_numpy(zero_copy_only=False)[owner[kept]]
         flat = np.array(halves).T.ravel().view(np.int64)
-        lists = pa.ListArray.from_arrays(np.arange(len(kept) + 1, dtype=np.int32) * 4, flat)
+        lists = pa.ListArray.from_arrays(ends, flat)
         yield pa.RecordBatch.from_arrays(
             [pa.array(doc, pa.int64()), pa.array(number[kept], pa.int32()), pa.array(whole.view(np.int64)), lists], ["doc_id", "number", "line", "halves"]
         )
@@ -79,8 +85,10 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_copies(texts: DataFrame, first: DataFrame) -> DataFrame:
     """Lines with an earlier line within one edit.
 
-    ``first`` has each distinct line with its earliest place (first) and its halves.
+    ``first`` has each distinct line with its earliest place (first) and its halves;
+    a line without halves has no near copies.
     """
+    first = first.where("size(halves) > 0")
     alone = (
         first.select("line", F.explode(F.array_distinct("halves")).alias("half"))
         .groupBy("half").agg(F.min("line").alias("line"), F.max("line").alias("last")).where("line = last")
@@ -132,10 +140,10 @@ def _without(schema: T.StructType):
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """Documents without the lines that an earlier line repeats.
 
-    Lines end at \\n and count as sequences of words; those of fewer than eight
-    words are left alone. A line goes if a line before it, in order of doc_id and
-    place, has the same words, or differs by one word changed, added or left out. All
-    lines are judged on the input, so the earliest of some copies always stays.
+    Lines end at \\n and count as sequences of words; those without words stay. A line
+    goes if a line before it, in order of doc_id and place, has the same words, or if
+    both have eight words or more and differ by one word changed, added or left out.
+    All lines are judged on the input, so the earliest of some copies always stays.
 
     Keeps the rows and columns of ``documents`` and adds lines_removed. A null
     text stays null. doc_id must be unique and not null.
@@ -143,12 +151,14 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     lines = stored(texts.mapInArrow(_summaries, "doc_id long, number int, line long, halves array<long>"), "lines")
     first = stored(
-        lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.first("halves").alias("halves")), "distinct-lines"
+        lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.first("halves").alias("halves"), F.count("*").alias("n")),
+        "distinct-lines",
     )
-    near = near_copies(texts, first).withColumn("near", F.lit(True))
-    verdict = first.select("line", "first").join(near, "line", "left")
+    near = small(stored(near_copies(texts, first), "near-copies"), 40).withColumn("near", F.lit(True))
+    # Most lines occur once and have no near copy, so few are looked up.
+    verdict = stored(first.select("line", "first", "n").join(near, "line", "left").where("near or n > 1").drop("n"), "repeated-lines")
     repeats = (
-        lines.select("doc_id", "number", "line").join(verdict, "line")
+        lines.select("doc_id", "number", "line").join(small(verdict, 60), "line")
         .where("near or first.doc_id <> doc_id or first.number <> number")
         .groupBy("doc_id").agg(F.collect_list("number").alias("repeats"))
     )

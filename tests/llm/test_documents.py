@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import drop_repeated_lines
 from tarmac.llm.components import connected_components
 from tarmac.llm.decontamination import decontaminate, find_benchmark_items
 from tarmac.llm.jaccard_join import near_duplicate_groups
@@ -120,9 +121,11 @@ def test_benchmark_items_of_any_length_are_found_and_cut(spark, documents, texts
 
 def test_repeated_lines_equal_all_pairs(documents, texts, empty):
     lines = [(i, n, tuple(x.split())) for i, t in sorted(texts.items()) for n, x in enumerate((t or "").split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= 8]
+    lines = [x for x in lines if x[2]]
 
     def close(a, b):
+        if a == b or min(len(a), len(b)) < 8:
+            return a == b
         if len(a) == len(b):
             return sum(x != y for x, y in zip(a, b)) <= 1
         short, long = sorted((a, b), key=len)
@@ -135,6 +138,15 @@ def test_repeated_lines_equal_all_pairs(documents, texts, empty):
     assert remove_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_go_only_as_exact_copies(spark):
+    texts = {1: "All rights reserved.\n\nNo rights reserved.\n}", 2: "new\n\n All  rights reserved.\nall rights reserved.\n}", 3: "}\n\n}", 4: "\n"}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.lines_removed) for r in remove_repeated_lines(documents).collect()}
+    assert found == {1: (texts[1], 0), 2: ("new\n\nall rights reserved.", 2), 3: ("", 2), 4: ("\n", 0)}
+    blank = spark.createDataFrame([(1, "}", 1), (2, "}\n\n\n}", 5), (3, None, None)], "doc_id long, text string, n_chars long")
+    assert {r.doc_id for r in drop_repeated_lines(spark, blank, "").collect()} == {1, 3}
+
+
 def test_text_statistics_and_votes(documents, texts, empty):
     for row in text_statistics(documents).collect():
         text = texts[row.doc_id] or ""
