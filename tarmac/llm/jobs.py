@@ -10,7 +10,7 @@ from tarmac.llm.jaccard_join import near_duplicate_groups
 from tarmac.llm.line_dedup import remove_repeated_lines
 from tarmac.llm.passages import remove_repeated_passages
 from tarmac.llm.quality_rules import filter_by_votes
-from tarmac.llm.tables import read
+from tarmac.llm.tables import read, small, stored
 from tarmac.llm.template_extraction import extract_main_text
 from tarmac.llm.training import held_out
 from tarmac.session import scratch_path
@@ -34,12 +34,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page as WARC records, read the archives back, and list the captures found in them."""
+    """Archive every page as WARC records, read the archives back, and list the captures found in them, and whether their payloads are intact."""
     path = scratch_path(spark, "warc")
     warc.write_archives(read(spark, data_dir, "pages"), path)
-    page, original = (F.regexp_extract("metadata.fields", rf"(?m)^{name}: (-?\d+)", 1).try_cast("long") for name in ("page-id", "original-page-id"))
-    return warc.read_captures(spark, path).select(
-        page.alias("page_id"), "payload_bytes", "payload_digest", "record_type", original.alias("refers_to")
+    page = F.regexp_extract("metadata.fields", r"(?m)^page-id: (-?\d+)", 1).try_cast("long")
+    captures = warc.read_captures(spark, path).select(
+        page.alias("page_id"), "payload_bytes", "payload_digest", "record_type", "intact", "record_id", F.col("refers_to").alias("original")
+    )
+    captures = stored(captures, "captures")
+    wanted = captures.select(F.col("original").alias("record_id")).distinct()
+    originals = captures.join(wanted, "record_id", "left_semi").select(F.col("record_id").alias("original"), F.col("page_id").alias("refers_to"))
+    return captures.join(small(originals, 100), "original", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
     )
 
 

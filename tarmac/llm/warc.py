@@ -8,6 +8,8 @@ records together by these identifiers and gives one nested row per capture.
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -23,7 +25,7 @@ RECORDS_PER_FILE = 3000
 
 _END = "\r\n"
 _CONTENT_LENGTH = re.compile(r"\ncontent-length: *(\d{1,18})\b", re.I)
-_RECORD = "record_id string, type string, concurrent_to string, refers_to string, uri string, digest string, headers map<string,string>, http string, payload binary, size long, fields string"
+_RECORD = "record_id string, type string, concurrent_to string, refers_to string, uri string, digest string, headers map<string,string>, http string, payload binary, size long, intact boolean, fields string"
 
 
 def _urn(kind: str, page: Column) -> Column:
@@ -100,10 +102,19 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at = data.find(b"WARC/", block)
 
 
+def _is_intact(payload: bytes, sha1: str, stated: str | None, length: int | None) -> bool | None:
+    """Whether a payload has the digest (SHA-1 in hexadecimal or base 32) and length stated for it; null if neither is."""
+    kind, _, value = (stated or "").partition(":")
+    known = [len(payload) == length] if length is not None else []
+    if kind.lower() == "sha1":
+        known.append(value.lower() == sha1 or value.upper() == base64.b32encode(bytes.fromhex(sha1)).decode())
+    return all(known) if known else None
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["record_id", "type", "concurrent_to", "refers_to", "uri", "digest", "headers", "http", "payload", "size", "fields"]
+    names = ["record_id", "type", "concurrent_to", "refers_to", "uri", "digest", "headers", "http", "payload", "size", "intact", "fields"]
     named = ["warc-record-id", "warc-type", "warc-concurrent-to", "warc-refers-to", "warc-target-uri", "warc-payload-digest"]
-    types = [*[pa.string()] * 6, pa.map_(pa.string(), pa.string()), pa.string(), pa.binary(), pa.int64(), pa.string()]
+    types = [*[pa.string()] * 6, pa.map_(pa.string(), pa.string()), pa.string(), pa.binary(), pa.int64(), pa.bool_(), pa.string()]
 
     def batch_of(rows: list) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
@@ -112,14 +123,21 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in batch["content"]:
             rows, size = [], 0
             for headers, block in parse_records(_inflated(content.as_py())):
-                http, payload, full, fields = "", block, None, None
+                http, payload, length, intact, fields = "", block, None, None, None
                 if headers.get("content-type", "").startswith("application/http"):
                     head, _, payload = block.partition(b"\r\n\r\n")
                     http = head.decode("utf-8", "replace")
-                    full = _CONTENT_LENGTH.search(http)  # a revisit has the length of the payload that it leaves out
+                    stated = _CONTENT_LENGTH.search(http)
+                    length = int(stated[1]) if stated else None
                 elif headers.get("content-type", "").startswith("application/warc-fields"):
                     fields = block.decode("utf-8", "replace")
-                rows.append([*(headers.get(n) for n in named), list(headers.items()), http, payload, int(full[1]) if full else len(payload), fields])
+                record = {n: headers.get(n) for n in named}
+                if record["warc-type"] == "response":
+                    digest = hashlib.sha1(payload).hexdigest()
+                    intact = _is_intact(payload, digest, record["warc-payload-digest"], length)
+                    record["warc-payload-digest"], length = digest, len(payload)
+                # A revisit has digest and length of the payload that it leaves out.
+                rows.append([*record.values(), list(headers.items()), http, payload, len(payload) if length is None else length, intact, fields])
                 size += len(block)
                 if size > 4_000_000:
                     yield batch_of(rows)
@@ -132,9 +150,10 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """One row per capture of the archives in a folder.
 
     Columns: record_id, uri, record_type (response or revisit), refers_to (the
-    record that has the payload of a revisit), payload_digest (SHA-1 of the full
-    payload as in the record's header), payload_bytes (its full size), and the
-    structs request (http), response (http, payload) and metadata (fields). A
+    record that has the payload of a revisit), payload_digest and payload_bytes
+    (SHA-1 and size of a response's payload as it was read, and of the payload that a
+    revisit leaves out as its headers state them), intact (whether a response's
+    payload is as its headers state; null for revisits), and the structs request (http), response (http, payload) and metadata (fields). A
     capture without request or metadata has null there; a record that occurs
     twice counts once.
     """
@@ -151,6 +170,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
         part(F.col("refers_to"), *main).alias("refers_to"),
         part(F.regexp_replace("digest", "^sha1:", ""), *main).alias("payload_digest"),
         part(F.col("size"), *main).alias("payload_bytes"),
+        part(F.col("intact"), *main).alias("intact"),
         part(F.struct("http", "payload"), *main).alias("response"),
         part(F.struct("http"), "request").alias("request"),
         part(F.struct("fields"), "metadata").alias("metadata"),
