@@ -4,8 +4,8 @@ A Bradley-Terry model: the chance that one document is preferred to another is t
 logistic function of the difference of their scores. Each labelled poor document
 is paired with good ones, and the score's weights are learned by logistic loss on
 the differences of the pairs' features. A document is accepted if its score
-exceeds a quantile of the scores of the training documents: by default the
-share of poor documents among them.
+exceeds a quantile of the scores of all labelled documents that are not held out: by
+default the share of poor documents among them.
 
 The features are shares and counts of a whole text (repetition, capitals, symbols,
 line and word lengths), each cut into bins, so that a score may rise and fall with
@@ -20,9 +20,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.llm.training import descend, logistic, training_sample
+from tarmac.llm.tables import stored
+from tarmac.llm.training import descend, labelled, logistic, training_sample
 from tarmac.llm.words import chunks, windows, words_of
 
 #: The model is fitted to so many labelled documents at most.
@@ -83,8 +85,20 @@ def _labelled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([batch["label"], pa.array(list(text_features(batch["text"])))], ["label", "features"])
 
 
+def _quantile(scores: DataFrame, share: float, rows: int) -> float:
+    """The exact quantile, between two scores if it falls there; only scores close to it are collected."""
+    place = share * (rows - 1)
+    low = scores.agg(F.percentile_approx("score", max(share - 5e-5, 0.0), 100_000)).first()[0]
+    below = scores.where(F.col("score") < low).count()
+    near = scores.where(F.col("score") >= low).orderBy("score").limit(int(place) - below + 2).toArrow()["score"].to_numpy()
+    return float(np.interp(place - below, np.arange(len(near)), near))
+
+
 def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", folds: int = 3, fold: int = 1, quantile: float | None = None) -> Ranking:
-    """Learn the ranking from labelled documents outside the held-out fold."""
+    """Learn the ranking from labelled documents outside the held-out fold.
+
+    The weights come from a bounded sample of them, the threshold from all.
+    """
     sample = training_sample(documents, labels, label, folds, fold, TRAINING_ROWS)
     rows = sample.mapInArrow(_labelled_features, "label int, features array<double>").toArrow()
     good = rows["label"].to_numpy() == 1
@@ -106,7 +120,14 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", folds:
         return -np.bincount(bins.ravel(), np.repeat(pull, bins.shape[1]), len(w)) / len(poor) + 1e-3 * w
 
     ranking.weights = descend(gradient, len(ranking.weights), steps=300, rate=0.05)
-    ranking.threshold = float(np.quantile(ranking.score(features), (~good).mean() if quantile is None else quantile))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(ranking.score(text_features(batch["text"])))], ["label", "score"])
+
+    scores = stored(labelled(documents, labels, label, folds, fold).mapInArrow(scored, "label int, score double"), "labelled-scores")
+    rows, poor_share = scores.agg(F.count("*"), F.avg(1 - F.col("label"))).first()
+    ranking.threshold = _quantile(scores, poor_share if quantile is None else quantile, rows)
     return ranking
 
 
