@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, pieces, quality_ranking, toxicity, warc
+from tarmac.llm import decontamination, language_id, pieces, quality_ranking, toxicity, warc
+from tarmac.llm.fill_in_middle import fill_in_middle, restored
 from tarmac.llm.jaccard_join import near_duplicate_groups
 from tarmac.llm.line_dedup import remove_repeated_lines
+from tarmac.llm.phrases import collocations
 from tarmac.llm.passages import remove_repeated_passages
 from tarmac.llm.quality_rules import filter_by_votes
 from tarmac.llm.tables import read, small, stored
@@ -94,3 +96,24 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """How much of each document an earlier one already has, and a digest of the rest."""
     kept = remove_repeated_passages(read(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for learning to fill in a middle, with digests of the result and of the text restored from it."""
+    rows = fill_in_middle(read(spark, data_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return rows.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), digest(restored()).alias("restored_sha256")
+    )
+
+
+def identified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from the given languages outside the held-out fifth."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = language_id.identify_languages(documents, language_id.fit(documents, folds=5, fold=0))
+    return found.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "lang_pred", "score")
+
+
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that hold together best, with the counts behind their scores."""
+    return collocations(read(spark, data_dir, "documents"))
