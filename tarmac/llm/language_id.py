@@ -20,10 +20,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import stored
+from tarmac.llm.tables import first_of_each, stored
 from tarmac.llm.training import descend, held_out, logistic
 from tarmac.llm.words import chunks
 
@@ -141,8 +141,7 @@ def _sample(documents: DataFrame, folds: int, fold: int, rows: int) -> DataFrame
     """Text and language of at most ``rows`` documents, as many of each language, chosen by a hash of their id."""
     known = documents.select("doc_id", "lang").where(F.col("lang").isNotNull() & ~held_out("doc_id", folds, fold))
     languages = max(known.select("lang").distinct().count(), 1)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")  # cut to the first rows before the shuffle
-    chosen = known.select("*", F.row_number().over(order).alias("place")).where(F.col("place") <= max(rows // languages, 1))
+    chosen = first_of_each(known, "lang", [F.xxhash64("doc_id"), F.col("doc_id")], max(rows // languages, 1), share="doc_id")
     chosen = F.broadcast(chosen.select("doc_id").distinct())  # bounded by the number of rows
     texts = documents.select("doc_id", "text", "lang").where("lang is not null").join(chosen, "doc_id", "left_semi")
     return stored(texts.select("text", "lang").repartition(SAMPLE_PARTITIONS), "language-sample")

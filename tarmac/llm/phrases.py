@@ -25,10 +25,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import stored
+from tarmac.llm.tables import first_of_each, stored
 from tarmac.llm.words import Words, chunks, mix, range_hashes, spread, words_of
 
 LONGEST = 4
@@ -316,8 +316,5 @@ def collocations(documents: DataFrame, least: int = 30, first: int = 2000, perce
     score = F.expr("cast(a as decimal(20,0)) * 2000000 div (cast(l as decimal(20,0)) + cast(r as decimal(20,0)))")
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "cut.*")
 
-    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SALTS))).orderBy(*order)  # so that no task ranks a whole language
-    best = scored.withColumn("place", F.row_number().over(share)).where(F.col("place") <= first)
-    best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= first)
+    best = first_of_each(scored, "lang", [F.desc("score"), F.desc("a"), F.asc("phrase")], first, share="phrase")
     return best.join(counts.where("phrase is null").select("lang", F.col("n")), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import scratch_path, table_path
@@ -37,3 +37,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def small(table: DataFrame, row_bytes: int) -> DataFrame:
     """Mark a stored table for broadcast if its counted rows fit the bound; otherwise a shuffle join is planned."""
     return F.broadcast(table) if table.count() * row_bytes <= MAX_BROADCAST_BYTES else table
+
+
+def first_of_each(rows: DataFrame, key: str, order: list[Column], most: int, share: str, shares: int = 64) -> DataFrame:
+    """The first ``most`` rows of each key, with their rank from 1.
+
+    Rows are first cut to as many in each share of a key, by a hash of the column
+    ``share``, so no task ranks all rows of a frequent key.
+    """
+    part = Window.partitionBy(key, F.pmod(F.xxhash64(share), F.lit(shares))).orderBy(*order)
+    rows = rows.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= most)
+    return rows.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")).where(F.col("rank") <= most)
