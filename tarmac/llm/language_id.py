@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import first_of_each, stored
+from tarmac.llm.tables import small, stored
 from tarmac.llm.training import descend, held_out, logistic
 from tarmac.llm.words import chunks
 
@@ -138,11 +138,12 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sample(documents: DataFrame, folds: int, fold: int, rows: int) -> DataFrame:
-    """Text and language of at most ``rows`` documents, as many of each language, chosen by a hash of their id."""
+    """Text and language of at most ``rows`` documents, about as many of each language, chosen by a hash of their id."""
     known = documents.select("doc_id", "lang").where(F.col("lang").isNotNull() & ~held_out("doc_id", folds, fold))
-    languages = max(known.select("lang").distinct().count(), 1)
-    chosen = first_of_each(known, "lang", [F.xxhash64("doc_id"), F.col("doc_id")], max(rows // languages, 1), share="doc_id")
-    chosen = F.broadcast(chosen.select("doc_id").distinct())  # bounded by the number of rows
+    sizes = stored(known.groupBy("lang").agg(F.count("*").alias("n")), "language-sizes")
+    share = F.lit(rows / max(sizes.count(), 1)) / F.col("n")
+    chosen = known.join(small(sizes, 60), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = F.broadcast(chosen.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))  # bounded by the limit
     texts = documents.select("doc_id", "text", "lang").where("lang is not null").join(chosen, "doc_id", "left_semi")
     return stored(texts.select("text", "lang").repartition(SAMPLE_PARTITIONS), "language-sample")
 
