@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,6 @@ from tarmac.llm.tables import first_of_each, stored
 from tarmac.llm.words import Words, chunks, mix, range_hashes, spread, words_of
 
 LONGEST = 4
-CHUNK_BYTES = 2_000_000
 #: Text per bucket: a bucket's pointers are sorted in one task's memory.
 BUCKET_BYTES = 4_000_000
 #: Suffixes under a pair with at least this count are dealt to several buckets.
@@ -50,7 +50,7 @@ _WORD = ~_BREAKS
 _WORD[[0x20, 0x09]] = False
 
 _COUNTS = "bucket int, keys binary, counts binary"
-_SUFFIXES = "bucket int, lang string, crowded boolean, words binary, sizes binary, counts binary"
+_SUFFIXES = "bucket int, lang string, lang_key long, crowded boolean, words binary, sizes binary, counts binary"
 _PHRASES = "lang string, phrase string, n long"
 
 
@@ -82,7 +82,7 @@ def _leading(buckets: int):
     """Fingerprints of the words and pairs of each chunk, with their numbers, by bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text", CHUNK_BYTES):
+        for batch in chunks(batches, "text"):
             words, room, _ = _words(batch)
             if not len(room):
                 continue
@@ -141,15 +141,14 @@ def _route(buckets: int, shared):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, crowded = shared.value
-        for batch in chunks(batches, "text", CHUNK_BYTES):
+        for batch in chunks(batches, "text"):
             words, room, owner = _words(batch)
             if not len(room):
                 continue
-            names = batch["lang"].to_pylist()
-            langs, lang = np.unique(np.array(names, object), return_inverse=True)
-            lang = lang[owner]
+            langs, first, lang = np.unique(np.array(batch["lang"].to_pylist(), object), return_index=True, return_inverse=True)
+            lang, codes = lang[owner], batch["lang_key"].to_numpy()[first].tolist()
             salt = words.hashes[0] % np.uint64(SALTS)
-            rows = [(int(salt) % buckets, langs[i], True, b"", b"", np.int64(n).tobytes()) for i, n in enumerate(np.bincount(lang)) if n]
+            rows = [(int(salt) % buckets, langs[i], codes[i], True, b"", b"", np.int64(n).tobytes()) for i, n in enumerate(np.bincount(lang)) if n]
             every = np.arange(len(room))
             single = range_hashes(words.hashes, every, every + 1)
             pair = range_hashes(words.hashes, every, np.minimum(every + 2, len(room)))
@@ -177,7 +176,7 @@ def _route(buckets: int, shared):
             ends, last = np.append(0, ends), np.append(0, np.cumsum(size))
             for a, b in _groups(group[order]):
                 text = data[ends[last[a]] : ends[last[b]]].tobytes()
-                rows.append((int(bucket[a]), names[owner[at[a]]], bool(dealt[a]), text, size[a:b].astype(np.uint8).tobytes(), counts[a:b].tobytes()))
+                rows.append((int(bucket[a]), langs[lang[at[a]]], codes[lang[at[a]]], bool(dealt[a]), text, size[a:b].astype(np.uint8).tobytes(), counts[a:b].tobytes()))
             yield _batch(rows, _SUFFIXES)
 
     return run
@@ -220,46 +219,61 @@ def equal_parts(columns: np.ndarray, counts: np.ndarray, least: int) -> tuple[np
     return tuple(np.concatenate(found, axis=1))
 
 
+def _totals(batch: pa.RecordBatch) -> Iterator[tuple[str, int]]:
+    for row in batch.select(["lang", "counts"]).to_pylist():
+        yield row["lang"], int(np.frombuffer(row["counts"], np.int64)[0])
+
+
+def _pointers(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Of each suffix in some packed rows: word fingerprints by depth, count, and the bytes at which its words start and end."""
+    words = words_of(batch["words"].cast(pa.string()), _WORD)
+    sizes = [np.frombuffer(x.as_buffer(), np.uint8) for x in batch["sizes"]]
+    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in batch["counts"]])
+    lang = np.repeat(batch["lang_key"].to_numpy().view(np.uint64), [len(x) for x in sizes])
+    sizes = np.concatenate(sizes).astype(np.int64)
+    first = np.cumsum(sizes) - sizes
+    columns = np.zeros((LONGEST, len(sizes)), np.uint64)
+    ends = np.zeros((LONGEST, len(sizes)), np.int64)
+    for depth in range(LONGEST):
+        longer = sizes > depth
+        columns[depth, longer] = words.hashes[first[longer] + depth]
+        ends[depth, longer] = words.ends[first[longer] + depth]
+    alone = sizes == 1  # stands for all occurrences of a word; longer suffixes don't count for it
+    columns[0] = mix(columns[0] + lang + alone)
+    return columns, counts, words.starts[first], ends, alone
+
+
 def _sort(least: int):
     """Count the phrases of a bucket; those of crowded pairs only in part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds: dict[bool, list[tuple]] = {True: [], False: []}
+        parts: dict[bool, list[tuple]] = {True: [], False: []}
         words_in: Counter[str] = Counter()
-        for batch in batches:
-            for row in batch.to_pylist():
-                counts = np.frombuffer(row["counts"], np.int64)
-                if row["sizes"]:
-                    kinds[row["crowded"]].append((row["lang"], row["words"], np.frombuffer(row["sizes"], np.uint8), counts))
-                else:
-                    words_in[row["lang"]] += int(counts[0])
+        for batch in chunks(batches, "words"):
+            total = pc.equal(pc.binary_length(batch["sizes"]), 0)
+            for lang, n in _totals(batch.filter(total)):
+                words_in[lang] += n
+            for crowded in (True, False):
+                own = batch.filter(pc.and_(pc.equal(batch["crowded"], crowded), pc.invert(total)))
+                if own.num_rows:
+                    rows = np.repeat(np.arange(own.num_rows), pc.binary_length(own["sizes"]).to_numpy())
+                    parts[crowded].append((*_pointers(own), b"".join(own["words"].to_pylist()), np.array(own["lang"].to_pylist(), object)[rows]))
         if words_in:
             yield _batch([(lang, None, n) for lang, n in words_in.items()], _PHRASES)
-        for crowded, rows in kinds.items():
-            if not rows:
+        for crowded, packed in parts.items():
+            if not packed:
                 continue
-            langs, texts, sizes, counts = zip(*rows)
-            rows.clear()
-            words = words_of(pa.array(texts, pa.binary()).cast(pa.string()), _WORD)
-            owner = np.repeat(np.arange(len(texts)), [len(s) for s in sizes])
-            name = np.unique(np.array(langs, object), return_inverse=True)[1][owner].astype(np.uint64)
-            sizes, counts = np.concatenate(sizes).astype(np.int64), np.concatenate(counts)
-            first = np.cumsum(sizes) - sizes
-            columns = np.zeros((LONGEST, len(sizes)), np.uint64)
-            for depth in range(LONGEST):
-                longer = sizes > depth
-                columns[depth, longer] = words.hashes[first[longer] + depth]
-            alone = sizes == 1  # all occurrences of a word; longer suffixes don't count for it
-            columns[0] = mix(columns[0] + 2 * name + alone)
+            columns, counts, starts, ends, alone, texts, langs = zip(*packed)
+            packed.clear()
+            part = np.repeat(np.arange(len(texts)), [len(c) for c in counts])
+            columns, counts, starts = np.concatenate(columns, axis=1), np.concatenate(counts), np.concatenate(starts)
+            ends, alone, langs = np.concatenate(ends, axis=1), np.concatenate(alone), np.concatenate(langs)
             pointer, size, total = equal_parts(columns, counts, 1 if crowded else least)
             kept = (size == 1) == alone[pointer]
             pointer, size, total = pointer[kept], size[kept], total[kept]
-            if not len(pointer):
-                continue
-            begins, ends = words.starts[first[pointer]], words.ends[first[pointer] + size - 1]
-            data = words.data.tobytes()
-            found = [data[a:b].decode() for a, b in zip(begins.tolist(), ends.tolist())]
-            yield _batch([*zip([langs[i] for i in owner[pointer]], found, total.tolist())], _PHRASES)
+            if len(pointer):
+                bounds = zip(part[pointer].tolist(), starts[pointer].tolist(), ends[size - 1, pointer].tolist())
+                yield _batch([*zip(langs[pointer], [texts[i][a:b].decode() for i, a, b in bounds], total.tolist())], _PHRASES)
 
     return run
 
