@@ -50,7 +50,7 @@ _WORD = ~_BREAKS
 _WORD[[0x20, 0x09]] = False
 
 _COUNTS = "bucket int, keys binary, counts binary"
-_SUFFIXES = "bucket int, lang string, lang_key long, crowded boolean, words binary, sizes binary, counts binary"
+_SUFFIXES = "bucket int, crowded boolean, names array<string>, langs binary, words binary, sizes binary, counts binary"
 _PHRASES = "lang string, phrase string, n long"
 
 
@@ -73,7 +73,7 @@ def _groups(keys: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    types = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary()}
+    types = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary(), "array<string>": pa.list_(pa.string())}
     names, kinds = zip(*(field.split() for field in schema.split(", ")))
     return pa.RecordBatch.from_arrays([pa.array(c, types[k]) for c, k in zip(zip(*rows), kinds)], list(names))
 
@@ -145,10 +145,11 @@ def _route(buckets: int, shared):
             words, room, owner = _words(batch)
             if not len(room):
                 continue
-            langs, first, lang = np.unique(np.array(batch["lang"].to_pylist(), object), return_index=True, return_inverse=True)
-            lang, codes = lang[owner], batch["lang_key"].to_numpy()[first].tolist()
+            names, lang = np.unique(np.array(batch["lang"].to_pylist(), object), return_inverse=True)
+            names, lang = names.tolist(), lang[owner].astype(np.uint16)  # a chunk has fewer texts than that can tell apart
             salt = words.hashes[0] % np.uint64(SALTS)
-            rows = [(int(salt) % buckets, langs[i], codes[i], True, b"", b"", np.int64(n).tobytes()) for i, n in enumerate(np.bincount(lang)) if n]
+            totals = np.bincount(lang, minlength=len(names)).astype(np.int32)
+            rows = [(int(salt) % buckets, False, names, b"", b"", b"", totals.tobytes())]
             every = np.arange(len(room))
             single = range_hashes(words.hashes, every, every + 1)
             pair = range_hashes(words.hashes, every, np.minimum(every + 2, len(room)))
@@ -165,18 +166,19 @@ def _route(buckets: int, shared):
             dealt = _marked(crowded, lead)
             lead = np.where(dealt, mix(keys + salt), lead)
             bucket = _bucket(mix(lead), buckets)
-            group = (bucket.astype(np.int64) * len(langs) + lang[at]) * 2 + dealt
+            group = bucket.astype(np.int64) * 2 + dealt
             order = np.argsort(group, kind="stable")
-            at, size, counts, dealt, bucket = at[order], size[order], counts[order].astype(np.int64), dealt[order], bucket[order]
+            at, size, counts, group = at[order], size[order], counts[order].astype(np.int32), group[order]
             own = spread(at, size)
             lengths = words.ends[own] - words.starts[own] + 1
             ends = np.cumsum(lengths)
             data = np.append(words.data, np.uint8(32))[spread(words.starts[own], lengths)]
             data[ends - 1] = 32
             ends, last = np.append(0, ends), np.append(0, np.cumsum(size))
-            for a, b in _groups(group[order]):
+            for a, b in _groups(group):
                 text = data[ends[last[a]] : ends[last[b]]].tobytes()
-                rows.append((int(bucket[a]), langs[lang[at[a]]], codes[lang[at[a]]], bool(dealt[a]), text, size[a:b].astype(np.uint8).tobytes(), counts[a:b].tobytes()))
+                bucket, dealt = divmod(int(group[a]), 2)
+                rows.append((bucket, dealt == 1, names, lang[at[a:b]].tobytes(), text, size[a:b].astype(np.uint8).tobytes(), counts[a:b].tobytes()))
             yield _batch(rows, _SUFFIXES)
 
     return run
@@ -202,7 +204,7 @@ def equal_parts(columns: np.ndarray, counts: np.ndarray, least: int) -> tuple[np
                 words = columns[d][order]
                 new[1:] |= words[1:] != words[:-1]
                 begins = np.flatnonzero(new)
-                total = np.add.reduceat(counts[order], begins)
+                total = np.add.reduceat(counts[order].astype(np.int64), begins)
                 enough = (total >= least) & (words[begins] > 0)
                 found.append(np.stack([order[begins[enough]], np.full(enough.sum(), d + 1), total[enough]]))
             continue
@@ -219,61 +221,59 @@ def equal_parts(columns: np.ndarray, counts: np.ndarray, least: int) -> tuple[np
     return tuple(np.concatenate(found, axis=1))
 
 
-def _totals(batch: pa.RecordBatch) -> Iterator[tuple[str, int]]:
-    for row in batch.select(["lang", "counts"]).to_pylist():
-        yield row["lang"], int(np.frombuffer(row["counts"], np.int64)[0])
-
-
-def _pointers(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Of each suffix in some packed rows: word fingerprints by depth, count, and the bytes at which its words start and end."""
-    words = words_of(batch["words"].cast(pa.string()), _WORD)
-    sizes = [np.frombuffer(x.as_buffer(), np.uint8) for x in batch["sizes"]]
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in batch["counts"]])
-    lang = np.repeat(batch["lang_key"].to_numpy().view(np.uint64), [len(x) for x in sizes])
-    sizes = np.concatenate(sizes).astype(np.int64)
+def _pointers(batch: pa.RecordBatch, languages: dict[str, int]) -> tuple:
+    """Of each suffix in some packed rows: word fingerprints by depth, count, language, and the bytes at which it starts and its words end."""
+    packed = b"".join(batch["words"].to_pylist())
+    words = words_of(pa.array([packed], pa.binary()).cast(pa.string()), _WORD)
+    unpacked = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in batch[name]])
+    sizes, counts = unpacked("sizes", np.uint8).astype(np.int64), unpacked("counts", np.int32)
+    numbers = [[languages.setdefault(name, len(languages)) for name in names] for names in batch["names"].to_pylist()]
+    own = [np.array(n)[np.frombuffer(x.as_buffer(), np.uint16)] for n, x in zip(numbers, batch["langs"])]
+    lang = np.concatenate(own).astype(np.int32)
     first = np.cumsum(sizes) - sizes
-    columns = np.zeros((LONGEST, len(sizes)), np.uint64)
-    ends = np.zeros((LONGEST, len(sizes)), np.int64)
+    columns, ends = np.zeros((LONGEST, len(sizes)), np.uint64), np.zeros((LONGEST, len(sizes)), np.int32)
     for depth in range(LONGEST):
         longer = sizes > depth
         columns[depth, longer] = words.hashes[first[longer] + depth]
         ends[depth, longer] = words.ends[first[longer] + depth]
-    alone = sizes == 1  # stands for all occurrences of a word; longer suffixes don't count for it
-    columns[0] = mix(columns[0] + lang + alone)
-    return columns, counts, words.starts[first], ends, alone
+    # A suffix of one word stands for all occurrences of that word; longer ones don't count for it.
+    columns[0] = mix(columns[0] + 2 * lang.astype(np.uint64) + (sizes == 1))
+    return columns, ends, words.starts[first].astype(np.int32), counts, lang, sizes == 1, packed
 
 
 def _sort(least: int):
     """Count the phrases of a bucket; those of crowded pairs only in part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages: dict[str, int] = {}
         parts: dict[bool, list[tuple]] = {True: [], False: []}
         words_in: Counter[str] = Counter()
         for batch in chunks(batches, "words"):
-            total = pc.equal(pc.binary_length(batch["sizes"]), 0)
-            for lang, n in _totals(batch.filter(total)):
-                words_in[lang] += n
-            for crowded in (True, False):
-                own = batch.filter(pc.and_(pc.equal(batch["crowded"], crowded), pc.invert(total)))
+            totals = pc.equal(pc.binary_length(batch["sizes"]), 0)
+            for row in batch.filter(totals).to_pylist():
+                words_in.update(dict(zip(row["names"], np.frombuffer(row["counts"], np.int32).tolist())))
+            for crowded, rows in parts.items():
+                own = batch.filter(pc.and_(pc.equal(batch["crowded"], crowded), pc.invert(totals)))
                 if own.num_rows:
-                    rows = np.repeat(np.arange(own.num_rows), pc.binary_length(own["sizes"]).to_numpy())
-                    parts[crowded].append((*_pointers(own), b"".join(own["words"].to_pylist()), np.array(own["lang"].to_pylist(), object)[rows]))
+                    rows.append(_pointers(own, languages))
         if words_in:
             yield _batch([(lang, None, n) for lang, n in words_in.items()], _PHRASES)
-        for crowded, packed in parts.items():
-            if not packed:
+        names = list(languages)
+        for crowded, rows in parts.items():
+            if not rows:
                 continue
-            columns, counts, starts, ends, alone, texts, langs = zip(*packed)
-            packed.clear()
-            part = np.repeat(np.arange(len(texts)), [len(c) for c in counts])
-            columns, counts, starts = np.concatenate(columns, axis=1), np.concatenate(counts), np.concatenate(starts)
-            ends, alone, langs = np.concatenate(ends, axis=1), np.concatenate(alone), np.concatenate(langs)
+            *arrays, texts = zip(*rows)
+            rows.clear()
+            text = np.repeat(np.arange(len(texts)), [len(c) for c in arrays[3]])
+            columns, ends, starts, counts, lang, alone = (np.concatenate(a, axis=-1) for a in arrays)
+            del arrays
             pointer, size, total = equal_parts(columns, counts, 1 if crowded else least)
             kept = (size == 1) == alone[pointer]
             pointer, size, total = pointer[kept], size[kept], total[kept]
             if len(pointer):
-                bounds = zip(part[pointer].tolist(), starts[pointer].tolist(), ends[size - 1, pointer].tolist())
-                yield _batch([*zip(langs[pointer], [texts[i][a:b].decode() for i, a, b in bounds], total.tolist())], _PHRASES)
+                bounds = zip(text[pointer].tolist(), starts[pointer].tolist(), ends[size - 1, pointer].tolist())
+                found = [texts[i][a:b].decode() for i, a, b in bounds]
+                yield _batch([*zip([names[i] for i in lang[pointer]], found, total.tolist())], _PHRASES)
 
     return run
 
@@ -330,5 +330,5 @@ def collocations(documents: DataFrame, least: int = 30, first: int = 2000, perce
     score = F.expr("cast(a as decimal(20,0)) * 2000000 div (cast(l as decimal(20,0)) + cast(r as decimal(20,0)))")
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "cut.*")
 
-    best = first_of_each(scored, "lang", [F.desc("score"), F.desc("a"), F.asc("phrase")], first, share="phrase")
+    best = first_of_each(scored, "lang", [F.desc("score"), F.desc("a"), F.asc("phrase")], first, share="phrase", shares=16)
     return best.join(counts.where("phrase is null").select("lang", F.col("n")), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
