@@ -53,7 +53,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     lines = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id",
         F.expr(f"transform(filter(split(text, '{_SPACES}'), w -> w <> ''), w -> xxhash64(w))").alias("words"),
-        F.expr("filter(split(text, '\\n'), l -> trim(BOTH ' \\t\\n\\u000b\\f\\r' FROM l) <> '')").alias("lines"),
+        F.expr("filter(split(text, '\\n'), l -> trim(BOTH ' \\t\\n\\u000b\\u000c\\r' FROM l) <> '')").alias("lines"),
         F.length(F.translate("text", " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
         _count_of("#*$%&|<>").alias("n_symbols"), _count_of(capitals).alias("n_capitals"), _count_of("!").alias("n_exclamations"),
     )

@@ -160,3 +160,9 @@ def test_text_statistics_and_votes(documents, texts, empty):
     kept = {r.doc_id: r.kept for r in filter_by_votes(documents).collect()}
     assert not kept[0] and not kept[6] and kept[12]
     assert filter_by_votes(empty).count() == 0
+
+
+def test_repeated_lines_may_hold_any_character(spark):
+    texts = {1: "f\nf\nff\nx", 2: "\f\n\f\n\x0b\n\x0b\n \n ", 3: "a\r\na\r\na", 4: "#&\n#&"}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: (r.n_dup_lines, r.n_symbols) for r in text_statistics(documents).collect()} == {1: (1, 0), 2: (0, 0), 3: (1, 0), 4: (1, 4)}
