@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.jobs import tables
 from tarmac.operators import features as fx
-from tarmac.operators import labels
+from tarmac.operators import chains, labels
 from tarmac.operators import reports
 from tarmac.operators.joins import attach, bounded, released
 from tarmac.plans import features as plan
@@ -180,3 +180,8 @@ def origin_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = [F.col(f"_{k}_{c}").alias(f"{c}_{k}") for c in fx.RELIABILITY_COLUMNS + fx.CONGESTION_SCALED for k in ("min", "max")]
     medians = [F.col(f"_med_{c}").alias(f"{c}_median") for c in fx.RELIABILITY_COLUMNS]
     return thresholds.join(origin.select("Origin", *medians, *ranges), "Origin", "left")
+
+
+def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of late flights that one aircraft carried from airport to airport."""
+    return chains.delay_chains(tables.prepared(spark, data_dir)).select("first_flight_id", "TailNum", "Origin", "Dest", "n_flights", "total_delay")

@@ -328,3 +328,20 @@ SELECT thr.Origin, thr.n_scores, thr.p60, thr.p85,
   o.mn_dhd AS dest_hourly_density_min, o.mx_dhd AS dest_hourly_density_max
 FROM thr LEFT JOIN ostats o ON thr.Origin = o.Origin
 """
+
+DELAY_CHAINS_SQL = "WITH " + PREPARED_CTES + """,
+ordered AS (
+  SELECT *, coalesce(ArrDelay > 30, false) AS late,
+    lag(coalesce(ArrDelay > 30, false)) OVER w AND coalesce(lag(Dest) OVER w = Origin, false) AS continues
+  FROM cal WHERE TailNum IS NOT NULL AND flight_date IS NOT NULL AND DepTime IS NOT NULL
+  WINDOW w AS (PARTITION BY TailNum ORDER BY flight_date, DepTime, flight_id)
+),
+numbered AS (
+  SELECT *, count(*) FILTER (NOT coalesce(continues, false))
+    OVER (PARTITION BY TailNum ORDER BY flight_date, DepTime, flight_id ROWS UNBOUNDED PRECEDING) AS chain
+  FROM ordered WHERE late
+)
+SELECT first(flight_id ORDER BY flight_date, DepTime, flight_id) AS first_flight_id, TailNum,
+  first(Origin ORDER BY flight_date, DepTime, flight_id) AS Origin,
+  last(Dest ORDER BY flight_date, DepTime, flight_id) AS Dest, count(*) AS n_flights, sum(ArrDelay) AS total_delay
+FROM numbered GROUP BY TailNum, chain HAVING count(*) > 1"""

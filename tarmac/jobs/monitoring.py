@@ -10,8 +10,8 @@ from tarmac.operators import drift, metrics
 from tarmac.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from tarmac.operators.joins import released
 from tarmac.plans import features as plan
-from tarmac.session import configure, table_path
-from tarmac.sources.predictions import read_prediction_log
+from tarmac.session import configure, scratch_path, table_path
+from tarmac.sources.predictions import read_prediction_log, settle
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +90,11 @@ def prediction_log_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the prediction log exists and carries both label columns."""
     configure(spark)
     return metrics.prediction_log_status(spark, table_path(data_dir, "risk_predictions"))
+
+
+def settle_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction log with the outcomes known by now, stored as a new log, and which entries gained theirs."""
+    log = read_prediction_log(spark, table_path(data_dir, "risk_predictions"))
+    path = scratch_path(spark, "settled-predictions")
+    settle(log, tables.current(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path).select("log_id", "flight_id", "logged_at", "model_version", "y_pred", "y_true", "newly_settled")

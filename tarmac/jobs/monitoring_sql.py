@@ -149,3 +149,14 @@ FROM d WHERE model_version IS NOT NULL AND day IS NOT NULL GROUP BY model_versio
 """
 
 PREDICTION_LOG_STATUS_SQL = "SELECT true AS available, CAST(NULL AS VARCHAR) AS reason"
+
+SETTLE_PREDICTIONS_SQL = "WITH " + PREPARED_CTES + """,
+log AS (SELECT DISTINCT ON (log_id) * FROM risk_predictions),
+outcomes AS (
+  SELECT flight_id, CASE WHEN ArrDelay > 45 OR Cancelled = 1 OR Diverted = 1 THEN 'HIGH_DISRUPTION'
+    WHEN ArrDelay > 15 THEN 'RISK_DISRUPTION' ELSE 'NO_DISRUPTION' END AS outcome
+  FROM prep WHERE ArrDelay IS NOT NULL OR Cancelled = 1 OR Diverted = 1
+)
+SELECT log_id, flight_id, logged_at, model_version, y_pred, coalesce(y_true, outcome) AS y_true,
+  y_true IS NULL AND outcome IS NOT NULL AS newly_settled
+FROM log LEFT JOIN outcomes USING (flight_id)"""

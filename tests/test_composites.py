@@ -52,7 +52,7 @@ def test_dashboard_refresh_recomputes_the_slice(spark, folder):
     names = {r["report"] for r in rows.select("report").distinct().collect()}
     assert {"kpis", "label_distribution", "histograms", "preview", "airport_weather"} <= names
     kpis = json.loads(rows.where("report = 'kpis'").collect()[0]["row"])
-    sliced = features.feature_rows(spark, folder).where(F.col("Airline") == "Aurora Skyways")
+    sliced = features.build_features(spark, folder).where(F.col("Airline") == "Aurora Skyways")
     assert kpis["n_flights"] == sliced.count()
     high = sliced.where(F.col("disruption_risk") == "HIGH_DISRUPTION").count()
     assert _close(kpis["pct_high"], 100.0 * high / sliced.count())
