@@ -150,7 +150,7 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature table of every current flight, stored partitioned by origin and read back."""
     out = scratch_path(spark, "features")
     with released():
-        plan.write_features(plan.build_features(tables.current(spark, data_dir)), out)
+        plan.write_features(plan.build_features(tables.delivered(spark, data_dir)), out)
     return plan.read_features(spark, out)
 
 
@@ -182,6 +182,14 @@ def origin_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.join(origin.select("Origin", *medians, *ranges), "Origin", "left")
 
 
+def feature_statistics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All group statistics behind a feature build, stored as one table that later sessions can read."""
+    out = scratch_path(spark, "feature-statistics")
+    with released():
+        plan.feature_statistics(tables.current(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of late flights that one aircraft carried from airport to airport."""
     return chains.delay_chains(tables.prepared(spark, data_dir)).select("first_flight_id", "TailNum", "Origin", "Dest", "n_flights", "total_delay")

@@ -345,3 +345,37 @@ SELECT first(flight_id ORDER BY flight_date, DepTime, flight_id) AS first_flight
   first(Origin ORDER BY flight_date, DepTime, flight_id) AS Origin,
   last(Dest ORDER BY flight_date, DepTime, flight_id) AS Dest, count(*) AS n_flights, sum(ArrDelay) AS total_delay
 FROM numbered GROUP BY TailNum, chain HAVING count(*) > 1"""
+
+_ORIGIN_STATISTICS = {
+    "taxiout_p10": "t.p10", "taxiout_p25": "t.p25", "congestion_p60": "thr.p60", "congestion_p85": "thr.p85",
+    "median_route_mean_delay": "o.med_rmd", "median_carrier_delay_rate": "o.med_cdr", "median_route_cancel_rate": "o.med_rcr",
+    "min_route_mean_delay": "o.mn_rmd", "max_route_mean_delay": "o.mx_rmd",
+    "min_carrier_delay_rate": "o.mn_cdr", "max_carrier_delay_rate": "o.mx_cdr",
+    "min_route_cancel_rate": "o.mn_rcr", "max_route_cancel_rate": "o.mx_rcr",
+    "min_flights_origin_hour": "o.mn_ohd", "max_flights_origin_hour": "o.mx_ohd",
+    "min_dest_hourly_density": "o.mn_dhd", "max_dest_hourly_density": "o.mx_dhd",
+    "min_taxiout_excess": "o.mn_toe", "max_taxiout_excess": "o.mx_toe",
+    "min_taxiin_excess": "o.mn_tie", "max_taxiin_excess": "o.mx_tie",
+}
+_GROUP_STATISTICS = (
+    ("ROUTE", "routes", "Dest, NULL, NULL, NULL, NULL", ("route_mean_delay", "route_delay_std", "route_cancel_rate", "wx_route_delay_rate", "taxiin_p25")),
+    ("CARRIER", "carrier", "NULL, UniqueCarrier, NULL, NULL, NULL", ("carrier_delay_rate",)),
+    ("MONTH", "season", "NULL, NULL, Month, NULL, NULL", ("wx_seasonality",)),
+    ("DEP_HOUR", "oh", "NULL, NULL, NULL, flight_date, DepHour", ("flights_origin_hour", "system_congestion_score")),
+    ("ARR_HOUR", "dh", "Dest, NULL, NULL, flight_date, ArrHour", ("dest_hourly_density",)),
+)
+FEATURE_STATISTICS_SNAPSHOT_SQL = (
+    "WITH " + ENRICHED_CTES
+    + """, long(scope, Origin, Dest, UniqueCarrier, Month, flight_date, hour, statistic, value) AS (
+"""
+    + "\nUNION ALL ".join(
+        [f"SELECT '{scope}', Origin, {keys}, '{c}', {c} FROM {table}" for scope, table, keys, columns in _GROUP_STATISTICS for c in columns]
+        + [
+            f"SELECT 'ORIGIN', o.Origin, NULL, NULL, NULL, NULL, NULL, '{name}', {value} FROM ostats o LEFT JOIN taxi t USING (Origin) LEFT JOIN thr USING (Origin)"
+            for name, value in _ORIGIN_STATISTICS.items()
+        ]
+    )
+    + """
+)
+SELECT scope, Origin, Dest, UniqueCarrier, Month::INTEGER AS Month, flight_date::DATE AS flight_date, hour::INTEGER AS hour, statistic, value FROM long"""
+)

@@ -20,6 +20,12 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_flights(flight_records(spark, data_dir))
 
 
+def delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of every flight, with only those columns that the feed has."""
+    configure(spark)
+    return current_flights(read_flight_records(spark, table_path(data_dir, "flight_records"), as_delivered=True))
+
+
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current flights with NaN as null and calendar and clock fields."""
     return prepared_flights(current(spark, data_dir))

@@ -10,6 +10,8 @@ flights is the aircraft-rotation window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,6 +79,29 @@ INT_FEATURES = {
     "nas_delay_flag",
 }
 
+# What features are when the feed lacks the column they come from altogether.
+FEATURES_WITHOUT_COLUMN = {
+    "TaxiOut": {"additional_taxiout": 0.0, "taxiout_excess": 0.0},
+    "TaxiIn": {"taxiin_excess": 0.0},
+    "ArrTime": {"dest_hourly_density": 0.0},
+    "NASDelay": {"nas_delay_flag": 0, "system_congestion_score": 0.0},
+    "Cancelled": {"route_cancel_rate": 0.0},
+    "WeatherDelay": {
+        "wx_delay_share": 0.0, "wx_has_history": 0, "wx_route_delay_rate": 0.0, "wx_seasonality": 0.5, "wx_risk_score": 0.3,
+    },
+}
+
+
+def absent_columns(flights: DataFrame) -> list[str]:
+    """Optional feed columns that a table doesn't have; one that is there but null throughout isn't absent."""
+    return [c for c in FEATURES_WITHOUT_COLUMN if c not in flights.columns]
+
+
+def with_fixed_features(flights: DataFrame, absent: Sequence[str]) -> DataFrame:
+    """Features of absent columns set to their fixed values on every flight, as far as the table has them."""
+    fixed = {name: value for c in absent for name, value in FEATURES_WITHOUT_COLUMN[c].items() if name in flights.columns}
+    return flights.withColumns({name: F.lit(value) for name, value in fixed.items()}) if fixed else flights
+
 
 def _all_not_null(*cols: str) -> Column:
     cond = F.lit(True)

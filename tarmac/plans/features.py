@@ -16,6 +16,8 @@ Physical plan:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from tarmac.operators import features as fx
 from tarmac.operators.joins import attach, bounded, bounded_all
 from tarmac.operators.labels import congestion_thresholds, with_congestion_label, with_disruption_label
 from tarmac.session import scratch_path
-from tarmac.sources.flights import with_clean_values
+from tarmac.sources.flights import with_all_columns, with_clean_values
 
 
 def prepared_flights(current: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -106,10 +108,53 @@ def scored_features(joined: DataFrame, origin: DataFrame, settings: Settings = D
 
 
 def enriched_flights(current: DataFrame, settings: Settings = DEFAULT, materialize: bool = True) -> DataFrame:
-    """Prepared flights with every feature and both labels, before the final projection."""
-    base = stored(prepared_flights(current, settings), "prepared-flights", materialize)
-    f = stored(joined_features(base, group_statistics(base, settings), settings), "flight-features", materialize)
-    return scored_features(f, bounded(origin_statistics(f)), settings)
+    """Prepared flights with every feature and both labels, before the final projection.
+
+    Optional columns may be missing from ``current``; the features that need them then have fixed values.
+    """
+    absent = fx.absent_columns(current)
+    base = stored(prepared_flights(with_all_columns(current), settings), "prepared-flights", materialize)
+    f = fx.with_fixed_features(joined_features(base, group_statistics(base, settings), settings), absent)
+    f = stored(f, "flight-features", materialize)
+    return fx.with_fixed_features(scored_features(f, bounded(origin_statistics(f)), settings), absent)
+
+
+def feature_statistics(current: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """All group statistics behind a feature build as one long table, for scoring against a fixed reference.
+
+    One row per group and statistic: scope (ROUTE, CARRIER, MONTH, DEP_HOUR, ARR_HOUR or
+    ORIGIN), the group's keys, the statistic's name and its value, null if it is undefined.
+    Every group belongs to an origin; flights without one, and groups lacking a key, are left out.
+    """
+    flights = with_all_columns(current).where("Origin is not null")
+    base = stored(prepared_flights(flights, settings), "prepared-flights")
+    stats = group_statistics(base, settings)
+    joined = stored(joined_features(base, stats, settings), "flight-features")
+    origin = bounded(origin_statistics(joined))
+    thresholds = congestion_thresholds(with_scores(joined, origin, settings), settings)
+
+    names = {"origin_hourly_density": "flights_origin_hour"}
+    own = {f"median_{c}": f"_med_{c}" for c in fx.RELIABILITY_COLUMNS}
+    own |= {f"{k}_{names.get(c, c)}": f"_{k}_{c}" for c in fx.RELIABILITY_COLUMNS + fx.CONGESTION_SCALED for k in ("min", "max")}
+    own |= {"taxiout_p10": "taxiout_p10", "taxiout_p25": "taxiout_p25", "congestion_p60": "p60", "congestion_p85": "p85"}
+    origins = origin.join(stats["taxi"], "Origin", "left").join(thresholds, "Origin", "left")
+    same = lambda *columns: {c: c for c in columns}
+    routes = same("route_mean_delay", "route_delay_std", "route_cancel_rate", "wx_route_delay_rate", "taxiin_p25")
+    scopes = [
+        ("ROUTE", stats["routes"], routes, {}),
+        ("CARRIER", stats["carrier"], same("carrier_delay_rate"), {}),
+        ("MONTH", stats["season"], same("wx_seasonality"), {}),
+        ("DEP_HOUR", stats["hours"], same("flights_origin_hour", "system_congestion_score"), {"hour": "DepHour"}),
+        ("ARR_HOUR", stats["dest_hours"], same("dest_hourly_density"), {"hour": "ArrHour"}),
+        ("ORIGIN", origins, own, {}),
+    ]
+    keys = {"Origin": "string", "Dest": "string", "UniqueCarrier": "string", "Month": "int", "flight_date": "date", "hour": "int"}
+    tables = []
+    for scope, table, values, renamed in scopes:
+        own_keys = [(F.col(renamed.get(k, k)) if renamed.get(k, k) in table.columns else F.lit(None)).cast(t).alias(k) for k, t in keys.items()]
+        pairs = F.array(*[F.struct(F.lit(name).alias("statistic"), F.col(c).cast("double").alias("value")) for name, c in values.items()])
+        tables.append(table.select(F.lit(scope).alias("scope"), *own_keys, F.inline(pairs)))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def model_features(prepared: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

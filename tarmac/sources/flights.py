@@ -44,9 +44,22 @@ FLIGHT_COLUMNS = tuple(f.name for f in FLIGHT_SCHEMA.fields)
 DOUBLE_COLUMNS = tuple(f.name for f in FLIGHT_SCHEMA.fields if isinstance(f.dataType, T.DoubleType))
 
 
-def read_flight_records(spark: SparkSession, path: str) -> DataFrame:
-    """Stored flight versions, bound by column name to the declared schema."""
-    return spark.read.schema(FLIGHT_SCHEMA).parquet(path)
+def read_flight_records(spark: SparkSession, path: str, as_delivered: bool = False) -> DataFrame:
+    """Stored flight versions, bound by column name to the declared schema.
+
+    A column that the table lacks is null throughout, or left out with ``as_delivered``.
+    """
+    records = spark.read.schema(FLIGHT_SCHEMA).parquet(path)
+    if not as_delivered:
+        return records
+    present = set(spark.read.parquet(path).columns)
+    return records.select(*[c for c in FLIGHT_COLUMNS if c in present])
+
+
+def with_all_columns(flights: DataFrame) -> DataFrame:
+    """Flights with every declared column; those that the feed lacks are null."""
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in FLIGHT_SCHEMA.fields if f.name not in flights.columns}
+    return flights.withColumns(absent) if absent else flights
 
 
 def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
