@@ -116,6 +116,22 @@ def _forest(percent: int):
     return run
 
 
+def pairs_of_blocks(members: DataFrame) -> DataFrame:
+    """The members of each cluster once for every pair of blocks (i, j) that they take part in, dealt to tasks by pair."""
+    blocks = members.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum(F.size("ngrams")) / BLOCK_NGRAMS)).cast("int").alias("blocks")
+    )
+    several = small(stored(blocks.where("blocks > 1"), "cluster-blocks"), 20)
+    pairs = (
+        members.join(several, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("own", F.expr("int(pmod(xxhash64(class), blocks))"))
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+    )
+    # Rows that a join has dealt by cluster would otherwise stay so, with a whole cluster in one task.
+    return pairs.repartition("component", "i", "j")
+
+
 def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -168,16 +184,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     clusters = connected_components(leading.join(hub, "ngram").where("class <> hub").select("class", "hub").distinct())
 
     members = stored(full.join(clusters.withColumnRenamed("node", "class"), "class"), "clusters")
-    blocks = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum(F.size("ngrams")) / BLOCK_NGRAMS)).cast("int").alias("blocks")
-    )
-    pairs = (
-        members.join(blocks, "component")
-        .withColumn("own", F.expr("int(pmod(xxhash64(class), blocks))"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
-    )
-    links = pairs.groupBy("component", "i", "j").applyInPandas(_forest(percent), "a long, b long")
+    links = pairs_of_blocks(members).groupBy("component", "i", "j").applyInPandas(_forest(percent), "a long, b long")
     groups = connected_components(links).select(F.col("node").alias("class"), "component")
 
     named = classes.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
