@@ -86,12 +86,15 @@ def _labelled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _quantile(scores: DataFrame, share: float, rows: int) -> float:
-    """The exact quantile, between two scores if it falls there; only scores close to it are collected."""
+    """The exact quantile, between two scores if it falls there; only distinct scores close to it are collected, with their counts."""
     place = share * (rows - 1)
     low = scores.agg(F.percentile_approx("score", max(share - 5e-5, 0.0), 100_000)).first()[0]
     below = scores.where(F.col("score") < low).count()
-    near = scores.where(F.col("score") >= low).orderBy("score").limit(int(place) - below + 2).toArrow()["score"].to_numpy()
-    return float(np.interp(place - below, np.arange(len(near)), near))
+    near = scores.where(F.col("score") >= low).groupBy("score").count().orderBy("score").limit(int(place) - below + 2).toArrow()
+    values, ends = near["score"].to_numpy(), np.cumsum(near["count"].to_numpy())
+    rank = int(place) - below
+    left, right = values[np.minimum(np.searchsorted(ends, [rank, rank + 1], side="right"), len(values) - 1)]
+    return float(left + (place - int(place)) * (right - left))
 
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", folds: int = 3, fold: int = 1, quantile: float | None = None) -> Ranking:
