@@ -46,9 +46,10 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = stored(captures, "captures")
     wanted = captures.select(F.col("original").alias("record_id")).distinct()
     originals = captures.join(wanted, "record_id", "left_semi").select(F.col("record_id").alias("original"), F.col("page_id").alias("refers_to"))
-    return captures.join(small(originals, 100), "original", "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
-    )
+    # Only revisits are looked up: joined with the others, all responses would meet under the null key.
+    revisits = captures.where("original is not null").join(small(originals, 100), "original", "left")
+    responses = captures.where("original is null").withColumn("refers_to", F.lit(None).cast("long"))
+    return revisits.unionByName(responses).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
 
 
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
