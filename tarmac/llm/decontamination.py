@@ -7,26 +7,28 @@ each word and also occurs in an item. Words that no item has lead back to
 the start, so only stretches of known words are walked.
 
 Benchmarks larger than a block are cut into blocks, each with an automaton of its
-own that the documents pass in turn, so memory is bounded for any benchmark.
+own, built in a task. The documents pass one automaton after the other and are stored
+in between, so memory is bounded for any benchmark.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.llm.tables import packed, stored, unpacked
 from tarmac.llm.words import ALPHANUMERIC, chunks, words_of
 
 #: Benchmark text in one automaton.
 BLOCK_BYTES = 2_000_000
 
-_FOUND = "n_words long, spans array<int>, items array<long>, longest int"
-
 
 class ItemAutomaton:
     """Generalised suffix automaton over the word fingerprints of items.
@@ -117,8 +119,20 @@ class ItemAutomaton:
                 state = self.link[state]
 
 
-def _scan(automaton: ItemAutomaton, columns: list[str]):
+def _build(size: int):
+    """The automaton of one block of items, as bytes."""
+
+    def run(items: pd.DataFrame) -> pd.DataFrame:
+        words = words_of(pa.array(items["text"], pa.string()), ALPHANUMERIC)
+        automaton = ItemAutomaton(list(zip(items["item_id"].tolist(), np.split(words.hashes, words.first[1:-1]))), size)
+        return pd.DataFrame({"block": [items["block"].iloc[0]], "automaton": [pickle.dumps(automaton)]})
+
+    return run
+
+
+def _scan(content: bytes, columns: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton: ItemAutomaton = pickle.loads(content)
         for batch in chunks(batches, "text"):
             words = words_of(batch["text"], ALPHANUMERIC)
             counts = np.diff(words.first)
@@ -174,19 +188,22 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, size: int =
     end), items (ids of items with such a window), longest (words of the longest
     match) and n_hit (words in spans). Columns with these names are replaced.
     A null text has no words; items with a null id or text are left out.
+    With more than one block of items, ``documents`` are written once for each.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null")
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    automata = stored(dealt.groupBy("block").applyInPandas(_build(size), "block long, automaton binary"), "automata")
     empty = {"n_words": F.lit(0).cast("long"), "spans": F.array().cast("array<int>"), "items": F.array().cast("array<long>"), "longest": F.lit(0)}
     found = documents.drop("n_hit").withColumns(empty)
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in found.schema])
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        words = words_of(pa.array([r["text"] for r in rows], pa.string()), ALPHANUMERIC)
-        pieces = np.split(words.hashes, words.first[1:-1]) if rows else []
-        automaton = ItemAutomaton([(r["item_id"], p) for r, p in zip(rows, pieces)], size)
-        found = found.mapInArrow(_scan(automaton, found.columns), schema)
+        row = automata.where(F.col("block") == block).first()  # one block at a time
+        content = bytes(row["automaton"]) if row else pickle.dumps(ItemAutomaton([], size))
+        found = found.mapInArrow(_scan(content, found.columns), schema)
+        if block < blocks - 1:
+            found = stored(found, "documents-past-block")
     covered = F.expr("aggregate(spans, 0L, (n, x) -> x - n)")  # alternating sum: ends less starts
     return found.withColumn("n_hit", covered)
 
@@ -217,12 +234,12 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, size: int = 13, pe
     The matched spans of a document are cut out if they cover ``percent`` of its
     words or more, or if one match is longer than ``longest`` words (no such
     limit by default). Other documents stay as they are; documents that have no
-    words left are dropped. Returns the columns of ``documents``.
+    words left are dropped. Returns the columns of ``documents``, whatever their names.
     """
     over = contaminated(percent)
     if longest is not None:
         over = over | (F.col("longest") > longest)
-    found = find_benchmark_items(documents, benchmark, size)
+    found = find_benchmark_items(packed(documents), benchmark, size)
     found = found.withColumn("cut", F.when(over, F.col("spans"))).where(~over | (F.col("n_hit") < F.col("n_words")))
-    kept = found.select(*(F.col(f"`{c}`") for c in documents.columns), "cut")
-    return kept.mapInArrow(_cut, kept.schema).drop("cut")
+    kept = found.select("text", "given_columns", "cut")
+    return unpacked(kept.mapInArrow(_cut, kept.schema), documents.columns)

@@ -11,8 +11,9 @@ Most lines have no near copy. Before variants are made, lines are compared by
 halves: one edit leaves the first or the last half of a line as it is, so a line
 none of whose halves occurs in another line is settled.
 
-Short lines are compared for exact copies only. With one word of a few changed, they
-mostly say something else, and any two lines of one word would count as near copies.
+By default, short lines are compared for exact copies only. With one word of a few
+changed, they mostly say something else, and any two lines of one word would count as
+near copies.
 """
 
 from __future__ import annotations
@@ -25,12 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.llm.tables import small, stored
+from tarmac.llm.tables import packed, small, stored, unpacked
 from tarmac.llm.words import Words, chunks, mix, range_hashes, without_one, words_of
 
-#: Shorter lines have no near copies, only exact ones.
-LEAST_NEAR_WORDS = 8
-
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
     """Text index and number of each line, and the words of all lines."""
@@ -40,7 +38,7 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
     return np.repeat(np.arange(len(lines)), counts), number, words_of(pa.array([x for t in lines for x in t], pa.string()), lower=False)
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summaries(batches: Iterator[pa.RecordBatch], least_near_words: int) -> Iterator[pa.RecordBatch]:
     """Fingerprints of every line with words, and of the halves of those that may have near copies."""
     for batch in chunks(batches, "text"):
         owner, number, words = _lines(batch["text"])
@@ -48,7 +46,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = np.flatnonzero(size)
         start, size = words.first[:-1][kept], size[kept]
         whole = range_hashes(words.hashes, start, start + size)
-        long = size >= LEAST_NEAR_WORDS
+        long = size >= least_near_words
         ends = np.append(0, 4 * np.cumsum(long)).astype(np.int32)
         start, size = start[long], size[long]
         halves = []
@@ -126,7 +124,7 @@ def _without(schema: T.StructType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             texts, removed = batch["text"].to_pylist(), []
-            for i, numbers in enumerate(batch["repeats"].to_pylist()):
+            for i, numbers in enumerate(batch["repeated_line_numbers"].to_pylist()):
                 numbers = set(numbers or ())
                 removed.append(len(numbers))
                 if numbers:
@@ -137,19 +135,20 @@ def _without(schema: T.StructType):
     return run
 
 
-def remove_repeated_lines(documents: DataFrame) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, least_near_words: int = 8) -> DataFrame:
     """Documents without the lines that an earlier line repeats.
 
     Lines end at \\n and count as sequences of words; those without words stay. A line
     goes if a line before it, in order of doc_id and place, has the same words, or if
-    both have eight words or more and differ by one word changed, added or left out.
+    both have ``least_near_words`` words or more and differ by one word changed, added
+    or left out; with 1, every line is compared for near copies.
     All lines are judged on the input, so the earliest of some copies always stays.
 
-    Keeps the rows and columns of ``documents`` and adds lines_removed. A null
-    text stays null. doc_id must be unique and not null.
+    Keeps the rows and columns of ``documents`` and adds lines_removed; a column
+    of that name is replaced. A null text stays null. doc_id must be unique and not null.
     """
     texts = documents.select("doc_id", "text")
-    lines = stored(texts.mapInArrow(_summaries, "doc_id long, number int, line long, halves array<long>"), "lines")
+    lines = stored(texts.mapInArrow(lambda batches: _summaries(batches, least_near_words), "doc_id long, number int, line long, halves array<long>"), "lines")
     first = stored(
         lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.first("halves").alias("halves"), F.count("*").alias("n")),
         "distinct-lines",
@@ -160,9 +159,9 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     repeats = (
         lines.select("doc_id", "number", "line").join(small(verdict, 60), "line")
         .where("near or first.doc_id <> doc_id or first.number <> number")
-        .groupBy("doc_id").agg(F.collect_list("number").alias("repeats"))
+        .groupBy("doc_id").agg(F.collect_list("number").alias("repeated_line_numbers"))
     )
-    joined = documents.drop("lines_removed", "repeats").join(repeats, "doc_id", "left")
-    fields = [T.StructField(f.name, f.dataType, True) for f in documents.drop("lines_removed", "repeats").schema]
-    schema = T.StructType([*fields, T.StructField("lines_removed", T.LongType())])
-    return joined.mapInArrow(_without(schema), schema)
+    kept = documents.drop("lines_removed")
+    joined = packed(kept).join(repeats, "doc_id", "left")
+    schema = T.StructType([*joined.select("text", "given_columns").schema, T.StructField("lines_removed", T.LongType())])
+    return unpacked(joined.mapInArrow(_without(schema), schema), kept.columns, "lines_removed")

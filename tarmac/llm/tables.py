@@ -39,6 +39,21 @@ def small(table: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(table) if table.count() * row_bytes <= MAX_BROADCAST_BYTES else table
 
 
+def packed(documents: DataFrame) -> DataFrame:
+    """doc_id and text, with all given columns but the text in one struct, whose names can't clash with an operator's."""
+    others = [F.col(_quoted(c)) for c in documents.columns if c != "text"]
+    return documents.select("doc_id", "text", F.struct(*others).alias("given_columns"))
+
+
+def unpacked(rows: DataFrame, columns: list[str], *added: str) -> DataFrame:
+    """The columns that :func:`packed` was given, with the text as it is now, and those that were added."""
+    return rows.select(*(F.col("text") if c == "text" else F.col(f"given_columns.{_quoted(c)}").alias(c) for c in columns), *added)
+
+
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
 def first_of_each(rows: DataFrame, key: str, order: list[Column], most: int, share: str, shares: int = 64) -> DataFrame:
     """The first ``most`` rows of each key, with their rank from 1.
 

@@ -8,7 +8,8 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import drop_repeated_lines
+from corpus_pipeline import drop_repeated_lines, keep_good_documents, remove_benchmark_text
+from tarmac.llm import decontamination, jaccard_join, tables
 from tarmac.llm.components import connected_components
 from tarmac.llm.decontamination import decontaminate, find_benchmark_items
 from tarmac.llm.jaccard_join import near_duplicate_groups
@@ -119,12 +120,51 @@ def test_benchmark_items_of_any_length_are_found_and_cut(spark, documents, texts
     assert decontaminate(documents, benchmark.limit(0)).count() == len(texts)
 
 
-def test_repeated_lines_equal_all_pairs(documents, texts, empty):
+def test_benchmark_in_several_blocks_gives_the_same(spark, documents, texts, monkeypatch):
+    items = [(i, " ".join(texts[i].split()[3:20])) for i in range(10, 16)]
+    benchmark = spark.createDataFrame([*items, items[0], (1, "one"), (2, None)], "item_id long, text string")
+    rows = lambda: sorted(tuple(r) for r in find_benchmark_items(documents.select("doc_id", "text"), benchmark).collect())
+    whole = rows()
+    assert sum(r[-1] > 0 for r in whole) > 6
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 250)
+    assert rows() == whole
+
+
+def test_large_clusters_are_dealt_by_pairs_of_blocks(spark, monkeypatch):
+    words = [f"w{i}" for i in range(60)]
+    copies = [(i, " ".join([*words[:i], "new", *words[i:]])) for i in range(40)]
+    monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", 6)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", -1)
+    found = near_duplicate_groups(spark.createDataFrame(copies, "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
+    members = spark.createDataFrame([(1, i, [i]) for i in range(40)], "component long, class long, ngrams array<long>")
+    pairs = jaccard_join.pairs_of_blocks(members).groupBy("component", "i", "j").count()
+    assert pairs.count() == 7 * 8 / 2
+    dealt = [x for x in pairs._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in x]
+    assert all(name in dealt[0] for name in ("component", "i#", "j#"))
+
+
+def test_given_columns_stay_as_they_are(spark, texts, scratch):
+    names = ["n_words", "spans", "items", "longest", "n_hit", "cut", "score", "repeats", "lines_removed", "given_columns", "a.b"]
+    schema = "doc_id long, " + ", ".join(f"`{n}` string" for n in names) + ", text string"
+    documents = spark.createDataFrame([(i, *names, texts[i]) for i in range(10, 70)], schema)
+    spark.createDataFrame([(1, " ".join(texts[10].split()[3:40]))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([(i, 1) for i in range(10, 70)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    for stage in (keep_good_documents, drop_repeated_lines, remove_benchmark_text):
+        rows = stage(spark, documents, scratch)
+        assert rows.columns == documents.columns
+        rows = rows.collect()
+        assert len(rows) > 30 and all(list(r)[1:-1] == names for r in rows)
+    assert {r.repeats for r in remove_repeated_lines(documents).collect()} == {"repeats"}
+
+
+@pytest.mark.parametrize("least", [8, 1])
+def test_repeated_lines_equal_all_pairs(documents, texts, empty, least):
     lines = [(i, n, tuple(x.split())) for i, t in sorted(texts.items()) for n, x in enumerate((t or "").split("\n"))]
     lines = [x for x in lines if x[2]]
 
     def close(a, b):
-        if a == b or min(len(a), len(b)) < 8:
+        if a == b or min(len(a), len(b)) < least:
             return a == b
         if len(a) == len(b):
             return sum(x != y for x, y in zip(a, b)) <= 1
@@ -132,7 +172,7 @@ def test_repeated_lines_equal_all_pairs(documents, texts, empty):
         return len(long) == len(short) + 1 and any(long[:k] + long[k + 1 :] == short for k in range(len(long)) if long[:k] == short[:k])
 
     gone = Counter(b[0] for k, b in enumerate(lines) if any(close(a[2], b[2]) for a in lines[:k]))
-    found = {r.doc_id: r for r in remove_repeated_lines(documents).collect()}
+    found = {r.doc_id: r for r in remove_repeated_lines(documents, least).collect()}
     assert {i: r.lines_removed for i, r in found.items()} == {i: gone[i] for i in texts}
     assert all(found[i].text == texts[i] for i in texts if not gone[i])
     assert remove_repeated_lines(empty).count() == 0
