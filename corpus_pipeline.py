@@ -11,19 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import decontamination, jaccard_join, line_dedup, pieces, quality_ranking
-from tarmac.llm.tables import read, small, stored
+from tarmac.llm.tables import packed, read, small, stored, unpacked
+
+
+def _counted(docs: DataFrame) -> DataFrame:
+    """Documents with the length of their text as it is now, if they state one."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality ranking rejects."""
     ranking = quality_ranking.fit(docs, read(spark, data_dir, "labels"))
-    return quality_ranking.score_quality(docs, ranking).where("score >= 0.5").select(docs.columns)
+    return unpacked(quality_ranking.score_quality(packed(docs), ranking).where("score >= 0.5"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that an earlier line repeats, and documents that consist of such lines only."""
-    cut = line_dedup.remove_repeated_lines(docs).where(r"lines_removed = 0 or text rlike '\\S'")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = line_dedup.remove_repeated_lines(packed(docs)).where(r"lines_removed = 0 or text rlike '\\S'")
+    return _counted(unpacked(cut, docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,8 +39,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut benchmark passages out of contaminated documents."""
-    clean = decontamination.decontaminate(docs, read(spark, data_dir, "benchmark"))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return _counted(decontamination.decontaminate(docs, read(spark, data_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
