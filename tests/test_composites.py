@@ -101,3 +101,16 @@ def test_streamed_scores_match_batch_scores(spark, folder):
     report = model.train_disruption_model(spark, folder, rounds=2)
     labels = [r["label"] for r in report.collect()]
     assert labels[:3] == sorted(labels[:3]) and {"accuracy", "macro avg", "weighted avg"} <= set(labels)
+
+
+def test_streamed_scores_do_not_depend_on_the_order_of_files(spark, folder, scratch):
+    records = spark.read.parquet(f"{folder}/flight_records.parquet")
+    middle = records.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    for part in (F.col("ingested_at") > middle, F.col("ingested_at") <= middle):  # the newer versions come first
+        records.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/in/flight_records.parquet")
+    trained = model.model_folder(spark, folder, 2)
+    want = streams.stream_score_flights(spark, folder, rounds=2)
+    got = streams.stream_score_flights(spark, f"{scratch}/in", model_path=trained)
+    both = want.join(got.select("flight_id", F.col("proba_high").alias("high"), F.col("proba_risk").alias("risk")), "flight_id")
+    assert got.count() == want.count() == both.count()
+    assert both.where(F.abs(both.high - both.proba_high) + F.abs(both.risk - both.proba_risk) > 1e-9).count() == 0
