@@ -56,8 +56,9 @@ def feature_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric drift of each origin airport's own flights."""
-    return drift.numeric_drift_sided(_split(spark, data_dir), by=["Origin"])
+    """Numeric drift of each origin airport's own flights; nulls for airports without flights on both sides."""
+    flights = drift.month_split(tables.prepared(spark, data_dir), keep_others=True)
+    return drift.numeric_drift_sided(flights, by=["Origin"])
 
 
 def evaluable_log(spark: SparkSession, data_dir: str) -> DataFrame:

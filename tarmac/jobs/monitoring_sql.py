@@ -22,7 +22,7 @@ def _numeric_drift(by: str = "") -> str:
     )
     names = ", ".join(f"('{c}')" for c in _NUMERIC)
     groups = (
-        f"frame AS (SELECT g.{by}, n.feature FROM (SELECT DISTINCT {by} FROM sided WHERE {by} IS NOT NULL) g, "
+        f"frame AS (SELECT g.{by}, n.feature FROM (SELECT DISTINCT {by} FROM cal WHERE {by} IS NOT NULL) g, "
         f"(VALUES {names}) n(feature))"
         if by
         else f"frame AS (SELECT feature FROM (VALUES {names}) n(feature))"

@@ -33,11 +33,16 @@ def sided(ref: DataFrame, cur: DataFrame) -> DataFrame:
     return ref.select(*common, F.lit(REF).alias(SIDE)).unionByName(cur.select(*common, F.lit(CUR).alias(SIDE)))
 
 
-def month_split(flights: DataFrame, baseline_month: int = 1) -> DataFrame:
-    """Tag flights of the baseline month 'ref' and of later months 'cur'; other rows are dropped."""
+def month_split(flights: DataFrame, baseline_month: int = 1, keep_others: bool = False) -> DataFrame:
+    """Tag flights of the baseline month 'ref' and of later months 'cur'.
+
+    Other rows, such as those without a valid date, are dropped. With ``keep_others``
+    they stay without a tag: they count for neither side, but their groups are reported.
+    """
     m = F.col("Month")
     side = F.when(m == baseline_month, F.lit(REF)).when((m > baseline_month) & (m <= 12), F.lit(CUR))
-    return flights.withColumn(SIDE, side).where(F.col(SIDE).isNotNull())
+    tagged = flights.withColumn(SIDE, side)
+    return tagged if keep_others else tagged.where(F.col(SIDE).isNotNull())
 
 
 def _quantiles(x: Column, approximate: bool, accuracy: int) -> Column:

@@ -187,6 +187,13 @@ def test_numeric_drift_example(spark):
     assert empty["mean_ref"] is None and empty["quant_diff"] is None
 
 
+def test_drift_reports_groups_without_valid_dates(spark):
+    rows = [("AAA", 1, 2.0), ("AAA", 2, 5.0), ("BBB", None, 7.0), (None, 1, 1.0)]
+    flights = drift.month_split(spark.createDataFrame(rows, "Origin string, Month int, ArrDelay double"), keep_others=True)
+    found = {r["Origin"]: r["delta_mean"] for r in drift.numeric_drift_sided(flights, ["ArrDelay"], by=["Origin"]).collect()}
+    assert found == {"AAA": 3.0, "BBB": None}
+
+
 def test_categorical_drift_example(spark):
     ref = spark.createDataFrame([("a",), ("a",), ("b",), ("b",)], "Origin string")
     cur = spark.createDataFrame([("a",), ("c",), ("c",), ("c",), (None,)], "Origin string")
