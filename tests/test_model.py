@@ -83,3 +83,20 @@ def test_stored_metrics_reproduce_the_report(spark, scratch):
     assert sorted(map(tuple, stored)) == sorted(map(tuple, want))
     # The three disruption classes plus the two seen values, every pair.
     assert spark.read.json(f"{scratch}/confusion_matrix").count() == 25
+
+
+def test_gradients_are_computed_once_for_each_tree(spark, monkeypatch):
+    from tarmac.operators import boosting
+
+    passes = {"_slopes": 0, "_sums": 0}
+    for name in passes:
+        def counted(*args, name=name, run=getattr(boosting, name)):
+            passes[name] += 1
+            return run(*args)
+
+        monkeypatch.setattr(boosting, name, counted)
+    # Made-up flights whose class needs more than one split.
+    rows = spark.range(400).selectExpr("id flight_id", "cast(id % 20 as int) DepHour", "element_at(array('HIGH_DISRUPTION', 'NO_DISRUPTION'), cast(id % 20 div 5 % 2 as int) + 1) disruption_risk")
+    model = ml.train_disruption_model(rows, ml.BoostingParams(rounds=2, max_depth=3, column_sampling=1.0), numeric=["DepHour"], categorical=[])
+    assert len(model.trees) == passes["_slopes"] == 2
+    assert passes["_sums"] > 2
