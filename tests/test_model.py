@@ -100,3 +100,16 @@ def test_gradients_are_computed_once_for_each_tree(spark, monkeypatch):
     model = ml.train_disruption_model(rows, ml.BoostingParams(rounds=2, max_depth=3, column_sampling=1.0), numeric=["DepHour"], categorical=[])
     assert len(model.trees) == passes["_slopes"] == 2
     assert passes["_sums"] > 2
+
+
+def test_scoring_builds_the_features_once(spark, data_root, monkeypatch):
+    from tarmac.jobs import model
+
+    builds = []
+    build = plan.build_features
+    monkeypatch.setattr(plan, "build_features", lambda *args: builds.append(args) or build(*args))
+    monkeypatch.setattr(model, "_trained", {})
+    folder = os.path.join(data_root, "sf0.001")
+    scored = model.score_flights(spark, folder, rounds=1)
+    assert scored.count() == tables.current(spark, folder).count()
+    assert len(builds) == 1
