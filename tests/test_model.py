@@ -113,3 +113,12 @@ def test_scoring_builds_the_features_once(spark, data_root, monkeypatch):
     scored = model.score_flights(spark, folder, rounds=1)
     assert scored.count() == tables.current(spark, folder).count()
     assert len(builds) == 1
+
+
+def test_a_reference_finds_its_thresholds_once(spark, data_root, scratch, monkeypatch):
+    found = []
+    find = plan.congestion_thresholds
+    monkeypatch.setattr(plan, "congestion_thresholds", lambda *args: found.append(args) or find(*args))
+    plan.store_reference(tables.current(spark, os.path.join(data_root, "sf0.001")), f"{scratch}/reference")
+    assert len(found) == 1
+    assert spark.read.parquet(f"{scratch}/reference/thresholds").count() > 0
