@@ -102,6 +102,13 @@ def test_gradients_are_computed_once_for_each_tree(spark, monkeypatch):
     assert passes["_sums"] > 2
 
 
+def test_encoding_reads_a_stored_split(spark, data_root):
+    from tarmac.jobs import model
+
+    encoded = model.encode_features(spark, os.path.join(data_root, "sf0.001"))
+    assert "Window" not in encoded._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_scoring_builds_the_features_once(spark, data_root, monkeypatch):
     from tarmac.jobs import model
 
