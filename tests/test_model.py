@@ -129,3 +129,8 @@ def test_a_reference_finds_its_thresholds_once(spark, data_root, scratch, monkey
     plan.store_reference(tables.current(spark, os.path.join(data_root, "sf0.001")), f"{scratch}/reference")
     assert len(found) == 1
     assert spark.read.parquet(f"{scratch}/reference/thresholds").count() > 0
+
+
+def test_wide_plans_generate_no_methods_that_stay_interpreted(spark):
+    # The JVM compiles methods of up to 8,000 bytes.
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
