@@ -172,8 +172,9 @@ def origin_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     These are the statistics that make a flight's scores and labels what they
     are, in one row per airport, for auditing a feature build.
     """
-    base = plan.stored(plan.prepared_flights(tables.current(spark, data_dir)), "prepared-flights")
-    joined = plan.stored(plan.joined_features(base, plan.group_statistics(base)), "flight-features")
+    base = plan.only(plan.prepared_flights(tables.current(spark, data_dir)), *plan.JOIN_INPUTS, *plan.SCORE_INPUTS)
+    base = plan.stored(base, "prepared-flights")
+    joined = plan.stored(plan.only(plan.joined_features(base, plan.group_statistics(base)), *plan.SCORE_INPUTS), "flight-features")
     origin = bounded(plan.origin_statistics(joined))
     scored = fx.with_congestion_score(attach(joined, origin, ["Origin"], checked=True), stats=origin)
     thresholds = labels.congestion_thresholds(scored)

@@ -118,3 +118,21 @@ def test_join_statistics_are_broadcast_after_a_size_check(spark, small):
         assert "BroadcastHashJoin" not in joined._jdf.queryExecution().sparkPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_rotation_is_the_same_with_and_without_the_split_by_month(spark, small):
+    f = tables.prepared(spark, small)
+    columns = ("flight_id", "turnaround_prev", "short_turnaround_flag", "late_inbound_flag")
+    whole, split = (plan.fx.with_rotation(f, max_group=n).select(*columns) for n in (10**6, 0))
+    assert sorted(whole.collect(), key=str) == sorted(split.collect(), key=str)
+    assert "Join" not in whole._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_the_columns_that_are_read_are_built(spark, small):
+    current = tables.current(spark, small)
+    wanted = ("flight_id", "congestion_score", "disruption_risk")
+    narrow = plan.enriched_flights(current, materialize=False, columns=wanted)
+    assert not {"Date", "Airline", "turnaround_prev"} & set(narrow.columns)
+    assert "Window [lag" not in narrow._jdf.queryExecution().optimizedPlan().toString()
+    rows = lambda df: {r.flight_id: (round(r.congestion_score or 0, 9), r.disruption_risk) for r in df.select(*wanted).collect()}
+    assert rows(narrow) == rows(plan.enriched_flights(current, materialize=False))
