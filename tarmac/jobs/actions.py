@@ -27,10 +27,10 @@ def scored_flights(spark: SparkSession, data_dir: str, features: DataFrame | Non
 
     Both sides grow with the data, so this is a shuffle join on flight_id;
     adaptive execution splits a flight that is logged unusually often.
-    ``features`` are all features unless given.
+    ``features`` are those that actions and context records read, unless given.
     """
     if features is None:
-        features = plan.enriched_flights(tables.current(spark, data_dir))
+        features = plan.enriched_flights(tables.current(spark, data_dir), columns=actions.INPUTS)
     log = predictions(spark, data_dir).select("log_id", "flight_id", "y_pred", "proba_high", "proba_no", "proba_risk")
     return log.join(features, "flight_id", "inner")
 

@@ -19,6 +19,13 @@ from tarmac.config import (
 )
 from tarmac.operators.labels import congestion_proxy
 
+# What action rules and context records read of a flight's features.
+INPUTS = (
+    "Origin", "Dest", "Airline", "DepHour", "DepSlot", "Distance", "airport_congestion_score", "flights_origin_hour", "additional_taxiout",
+    "late_inbound_flag", "short_turnaround_flag", "route_mean_delay", "route_cancel_rate", "carrier_delay_rate", "DelayRiskIndex",
+    "wx_route_delay_rate", "wx_risk_score",
+)
+
 # Action codes in the order they are listed for a flight.
 ACTION_CODES = (
     "SUMMARY",
