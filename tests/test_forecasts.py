@@ -53,6 +53,30 @@ def test_models_over_growing_rows_equal_models_of_their_own(planted):
         assert model.as_record() == alone.as_record()
 
 
+def test_an_exchange_only_rereads_trees_that_it_can_change(monkeypatch):
+    # Made-up trees over 20 features, and made-up rows.
+    rng, rows, features, depth = np.random.default_rng(4), 500, 20, 3
+    trees = [boosting.Tree.of_depth(depth, 3) for _ in range(4)]
+    for tree in trees:
+        tree.feature[: 2**depth - 1] = rng.integers(0, features, 2**depth - 1)
+        tree.cut[:], tree.steps[:] = rng.integers(1, 5, len(tree.cut)), rng.normal(size=tree.steps.shape)
+    binning = boosting.Binning({f"n{i}": [1.0, 2.0, 3.0, 4.0] for i in range(15)}, {f"c{i}": list("abcde") for i in range(5)})
+    model = boosting.BoostedTrees(binning, np.zeros(3), trees)
+    own, other = rng.integers(0, 6, (2, rows, features)).astype(np.uint16)
+    exchanged = []
+    for i in range(features):
+        exchanged.append(own.copy())
+        exchanged[i][:, i] = other[:, i]
+    want = [model.probabilities(bins).argmax(axis=1) for bins in (own, *exchanged)]
+
+    read = []
+    ends_of = boosting.Tree.ends_of
+    monkeypatch.setattr(boosting.Tree, "ends_of", lambda tree, bins, count, *args: read.append(count) or ends_of(tree, bins, count, *args))
+    before, after = influence.classes_after_exchange(model, [tree.tested(features) for tree in trees], own, other)
+    assert (before == want[0]).all() and (after == np.stack(want[1:])).all()
+    assert sum(read) <= len(trees) * rows * (1 + depth)
+
+
 def test_influence_is_what_an_exchange_costs(planted):
     model = fitted(planted)
     found = {r["feature"]: r for r in influence.feature_influence(model, planted).collect()}
