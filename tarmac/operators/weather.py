@@ -10,6 +10,8 @@ per-day table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,12 +57,13 @@ def _utc_day(ts: str):
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("long")
 
 
-def flight_weather_asof(flights: DataFrame, snapshots: DataFrame) -> DataFrame:
+def flight_weather_asof(flights: DataFrame, snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each flight with the latest successful observation at its origin not after its departure.
 
     ``flights`` needs flight_id, Origin and dep_ts; ``snapshots`` the parsed
     observations. A tie on observed_at goes to the larger obs_id. Flights
-    with no such observation get nulls.
+    with no such observation get nulls. ``keep`` names columns of the flights that
+    the result has too, so that it needs no join with them.
     """
     obs = snapshots.where(F.col("success") & F.col("observed_at").isNotNull()).select(
         F.col("airport"),
@@ -77,8 +80,9 @@ def flight_weather_asof(flights: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.col("flight_id"),
         F.lit(None).cast("struct<obs_id:bigint,observed_at:timestamp,wx_risk_score_runtime:double>").alias("_obs"),
         keyed.alias("_keyed"),
+        *keep,
     )
-    stream = obs.withColumn("_keyed", F.lit(True)).unionByName(fl)
+    stream = obs.withColumn("_keyed", F.lit(True)).unionByName(fl, allowMissingColumns=True)
     # Flights that cannot match get a day of their own, so they never pile up in one task.
     stream = stream.withColumn(
         "_day", F.when(F.col("_keyed"), _utc_day("_ts")).otherwise(-F.col("flight_id") - F.lit(1))
@@ -107,6 +111,7 @@ def flight_weather_asof(flights: DataFrame, snapshots: DataFrame) -> DataFrame:
         best["obs_id"].alias("obs_id"),
         best["observed_at"].alias("observed_at"),
         best["wx_risk_score_runtime"].alias("wx_risk_score_runtime"),
+        *keep,
     )
 
 

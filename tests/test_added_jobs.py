@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from tarmac.jobs import actions, features, monitoring, tables
+from tarmac.jobs import actions, features, monitoring, reports, tables
 from tarmac.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 
@@ -58,3 +58,10 @@ def test_building_features_leaves_nothing_cached(spark, data_root):
     before = spark.sparkContext._jsc.getPersistentRDDs().size()
     features.build_features(spark, os.path.join(data_root, "sf0.001"))
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before
+
+
+def test_weather_outcomes_neither_join_flights_again_nor_parse_observations_twice(spark, data_root):
+    outcomes = reports.weather_at_departure_outcomes(spark, os.path.join(data_root, "sf0.001"))
+    plan = outcomes._jdf.queryExecution().optimizedPlan().toString()
+    assert "payload" not in plan
+    assert not [line for line in plan.splitlines() if "Join" in line and "flight_id" in line]
